@@ -99,3 +99,58 @@ def exact_group_median_mad(df: DataFrame, group_col: str, value_col: str) -> Dat
            .select(group_col, F.abs(F.col(value_col) - F.col("median")).alias("_dev")))
     mad = exact_group_median(dev, group_col, "_dev", "mad")
     return med.join(mad, group_col)
+
+
+def grouped_running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sum_cols: list[str],
+                         rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` per group along the ascending unique key ``order_cols``.
+
+    Rows are cut into balanced ranges of (group, key); each range is summed by its own window
+    task and a table of per-(range, group) totals supplies the offsets, so a group holding
+    most of the rows is still spread over many tasks.
+    """
+    ranged, _ = range_ids(df, group_cols + order_cols, rows_per_range)
+    run = Window.partitionBy("_range", *group_cols).orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(c).over(run).alias(f"_{c}_run") for c in sum_cols])
+    totals = ranged.groupBy("_range", *group_cols).agg(*[F.sum(c).alias(f"_{c}_tot") for c in sum_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *group_cols, *[F.sum(f"_{c}_tot").over(before).alias(f"_{c}_off") for c in sum_cols])
+    joined = local.join(offsets, ["_range", *group_cols], "left")
+    return joined.select(
+        *df.columns,
+        *[(F.coalesce(F.col(f"_{c}_off"), F.lit(0)) + F.col(f"_{c}_run")).alias(f"{c}_cum") for c in sum_cols])
+
+
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, levels: list[float]) -> DataFrame:
+    """Quantiles with linear interpolation between order statistics (position q * (n - 1)).
+
+    ``group_cols`` must name at least one column (use a constant column for a whole table).
+    Returns one row per group and level: group columns, ``level`` (index into ``levels``),
+    ``q`` (the level) and ``quantile``. Values are first collapsed to distinct (group, value)
+    counts, so repeated values cost nothing and memory never holds a whole group.
+    """
+    vals = df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)) if dict(df.dtypes)[value_col] == "double" \
+        else df.where(F.col(value_col).isNotNull())
+    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = grouped_running_sums(counts, group_cols, [value_col], ["_c"])
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    lv = F.array(*[F.lit(float(q)) for q in levels])
+    with_n = cum.join(sizes, group_cols)
+    prev = F.col("_c_cum") - F.col("_c")
+    # For each distinct value, the levels whose lower or upper order statistic it holds.
+    picks = with_n.select(
+        *group_cols, F.col(value_col).cast("double").alias("_v"), "_n", prev.alias("_prev"), F.col("_c_cum").alias("_cum"),
+        F.filter(F.transform(lv, lambda q, i: F.struct(i.alias("level"), q.alias("q"))),
+                 lambda s: ((F.floor(s["q"] * (F.col("_n") - 1)) >= prev) & (F.floor(s["q"] * (F.col("_n") - 1)) < F.col("_c_cum")))
+                 | ((F.ceil(s["q"] * (F.col("_n") - 1)) >= prev) & (F.ceil(s["q"] * (F.col("_n") - 1)) < F.col("_c_cum"))))
+        .alias("_lv"))
+    small = picks.where(F.size("_lv") > 0).select(*group_cols, "_v", "_n", "_prev", "_cum", F.explode("_lv").alias("_l"))
+    pos = F.col("_l.q") * (F.col("_n") - 1)
+    lo_in = (F.floor(pos) >= F.col("_prev")) & (F.floor(pos) < F.col("_cum"))
+    hi_in = (F.ceil(pos) >= F.col("_prev")) & (F.ceil(pos) < F.col("_cum"))
+    per = small.groupBy(*group_cols, F.col("_l.level").alias("level"), F.col("_l.q").alias("q"), "_n").agg(
+        F.max(F.when(lo_in, F.col("_v"))).alias("_lo"), F.max(F.when(hi_in, F.col("_v"))).alias("_hi"))
+    frac = F.col("q") * (F.col("_n") - 1) - F.floor(F.col("q") * (F.col("_n") - 1))
+    return per.select(*group_cols, "level", "q",
+                      (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("quantile"))

@@ -11,11 +11,9 @@ is a prefix total over that sequence or a difference of two prefix totals:
   real row of its instant, so its running total counts exactly the rows at or
   before ``t - D``.
 
-Busy customers are split: each customer's time span is cut into chunks of about
-``chunk_rows`` rows, running totals are computed per (customer, chunk) window
-partition, and a small table of chunk totals supplies each chunk's offset. No
-task ever holds more than one chunk, however many rows one customer has. Sums
-of money are kept in decimal so differences of prefix totals are exact.
+Busy customers are split into time chunks by ``functions.sequences.prefix_lookup``,
+so no task ever holds more than one chunk, however many rows one customer has.
+Sums of money are kept in decimal so differences of prefix totals are exact.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import exact_group_median_mad
+from ledgerlens.functions.sequences import AFTER, REAL, prefix_lookup
 from ledgerlens.functions.stats import zscore
 
 # Sliding windows: name and length in seconds.
@@ -59,61 +58,20 @@ def peer_zscore(amount: Column, median: Column, mad: Column) -> Column:
 
 
 def _prefix_totals(base: DataFrame, chunk_rows: int) -> DataFrame:
-    """Running totals per customer with probe rows; one row per real row and probe."""
-    stats = (base.groupBy("customer_id")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
-             .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(chunk_rows)))
-             .withColumn("_width", F.floor((F.col("_t1") - F.col("_t0")) / F.col("_chunks")) + 1)
-             .select("customer_id", "_t0", "_width"))
-    b = base.join(stats, "customer_id")
-
-    def chunk(t: Column) -> Column:
-        return F.floor((t - F.col("_t0")) / F.col("_width")).cast("long")
-
-    zero_money = F.lit(0).cast(MONEY)
-    real = b.select(
-        "customer_id", chunk(F.col("_t")).alias("_chunk"), "_t", F.lit(0).alias("_kind"), "transaction_id",
-        F.lit(-1).alias("_win"), F.lit(1).alias("_cnt"), F.col("_amt"), F.col("_rnd"),
-        (F.col("_amt") * F.col("_amt")).alias("_a2"), F.col("_hr"), (F.col("_hr") * F.col("_hr")).alias("_h2"),
-        F.col("channel").alias("_ch"),
-    )
-    parts = [real]
+    """Running totals per customer for real rows and one AFTER probe per sliding window."""
+    real = base.select(
+        "customer_id", "_t", F.col("transaction_id").alias("_id"), F.lit(1).alias("_cnt"), "_amt", "_rnd",
+        (F.col("_amt") * F.col("_amt")).alias("_a2"), "_hr", (F.col("_hr") * F.col("_hr")).alias("_h2"),
+        F.col("channel").alias("_ch"))
+    probes = None
     for k, (_, secs) in enumerate(WINDOWS):
-        tp = F.col("_t") - F.lit(secs * MICROS)
-        parts.append(b.where(tp >= F.col("_t0")).select(
-            "customer_id", chunk(tp).alias("_chunk"), tp.alias("_t"), F.lit(1).alias("_kind"), "transaction_id",
-            F.lit(k).alias("_win"), F.lit(0).alias("_cnt"), zero_money.alias("_amt"), F.lit(0).alias("_rnd"),
-            (zero_money * zero_money).alias("_a2"), F.lit(0).alias("_hr"), F.lit(0).alias("_h2"),
-            F.lit(None).cast("string").alias("_ch"),
-        ))
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-
-    w = Window.partitionBy("customer_id", "_chunk").orderBy("_t", "_kind", "transaction_id", "_win")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = ["_cnt", "_amt", "_rnd", "_a2", "_hr", "_h2"]
-    ev = events.select(
-        "customer_id", "_chunk", "_t", "_kind", "transaction_id", "_win", "_ch",
-        *[F.sum(c).over(run).alias(f"{c}_run") for c in sums],
-        F.last("_ch", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_ch"),
-    )
-    # Totals per chunk (probe-only chunks included, with zero totals) and the last real channel.
-    totals = ev.groupBy("customer_id", "_chunk").agg(
-        *[F.max(f"{c}_run").alias(f"{c}_tot") for c in sums],
-        F.max(F.when(F.col("_kind") == 0, F.struct("_t", "transaction_id", "_ch")))["_ch"].alias("_last_ch"),
-    )
-    cw = Window.partitionBy("customer_id").orderBy("_chunk")
-    before = cw.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "customer_id", "_chunk",
-        *[F.sum(f"{c}_tot").over(before).alias(f"{c}_off") for c in sums],
-        F.last("_last_ch", ignorenulls=True).over(before).alias("_carry_ch"),
-    )
-    out = ev.join(offsets, ["customer_id", "_chunk"], "left")
-    cols = [F.col(c) for c in ["customer_id", "_kind", "transaction_id", "_win"]]
-    totals_cols = [(F.coalesce(F.col(f"{c}_off"), F.lit(0)) + F.col(f"{c}_run")).alias(f"{c}_g") for c in sums]
-    return out.select(*cols, *totals_cols, F.coalesce("_prev_ch", "_carry_ch").alias("_prev_ch"))
+        p = base.select("customer_id", (F.col("_t") - F.lit(secs * MICROS)).alias("_t"),
+                        F.col("transaction_id").alias("_id"), F.lit(k).alias("_win"), F.lit(AFTER).alias("_side"))
+        probes = p if probes is None else probes.unionByName(p)
+    out = prefix_lookup(real, probes, "customer_id", ["_cnt", "_amt", "_rnd", "_a2", "_hr", "_h2"],
+                        last_cols=["_ch"], chunk_rows=chunk_rows)
+    return out.select(F.col("_id").alias("transaction_id"), "_kind", "_win", "_cnt_g", "_amt_g", "_rnd_g",
+                      "_a2_g", "_hr_g", "_h2_g", F.col("_ch_last").alias("_prev_ch"))
 
 
 def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame | None = None,
@@ -136,8 +94,8 @@ def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame
         F.pmod(F.floor(F.unix_micros("timestamp") / F.lit(3600 * MICROS)), F.lit(24)).cast("int").alias("_hr"),
     )
     totals = _prefix_totals(base, chunk_rows)
-    real = totals.where(F.col("_kind") == 0).drop("_kind", "_win", "customer_id")
-    probes = totals.where(F.col("_kind") == 1).groupBy("transaction_id").agg(
+    real = totals.where(F.col("_kind") == REAL).drop("_kind", "_win")
+    probes = totals.where(F.col("_kind") == AFTER).groupBy("transaction_id").agg(
         *[F.max(F.when(F.col("_win") == k, F.col("_cnt_g"))).alias(f"_pc{k}") for k in range(len(WINDOWS))],
         *[F.max(F.when(F.col("_win") == k, F.col("_amt_g"))).alias(f"_pa{k}") for k in range(len(WINDOWS))],
         F.max(F.when(F.col("_win") == len(WINDOWS) - 1, F.col("_rnd_g"))).alias("_pr30"),
