@@ -31,12 +31,17 @@ def zscore(value: Column, mean: Column, std: Column, floor: Column) -> Column:
 
 
 def _erf_series(x: Column) -> Column:
-    # erf(x) = 2/sqrt(pi) * exp(-x^2) * sum_n (2x^2)^n x / (1*3*...*(2n+1)); all terms positive.
+    # erf(x) = 2/sqrt(pi) * exp(-x^2) * x * sum_n (2x^2)^n / (1*3*...*(2n+1)); all terms positive.
+    # The loop runs as one higher-order expression, so the plan stays shallow.
     two_x2 = F.lit(2.0) * x * x
-    acc: Column = F.lit(1.0)
-    for n in range(_ERF_TERMS, 0, -1):
-        acc = F.lit(1.0) + two_x2 / F.lit(2.0 * n + 1.0) * acc
-    return F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-x * x) * x * acc
+    init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
+
+    def step(acc: Column, n: Column) -> Column:
+        t = acc["t"] * two_x2 / (F.lit(2.0) * n + F.lit(1.0))
+        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
+
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(_ERF_TERMS)), init, step)["s"]
+    return F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-x * x) * x * total
 
 
 def _erfc_asymptotic(x: Column) -> Column:
@@ -56,18 +61,6 @@ def two_sided_p(z: Column) -> Column:
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), erfc(F.abs(z) / F.lit(math.sqrt(2.0)))))
 
 
-def erfc_sql(x: str) -> str:
-    """The same erfc as SQL text (used by reference SQL that checks the tests)."""
-    acc = "1.0"
-    for n in range(_ERF_TERMS, 0, -1):
-        acc = f"(1.0 + 2.0*({x})*({x})/{2.0 * n + 1.0}*{acc})"
-    series = f"(1.0 - {2.0 / math.sqrt(math.pi)!r}*exp(-({x})*({x}))*({x})*{acc})"
-    t = f"(1.0/(2.0*({x})*({x})))"
-    asym = (f"(exp(-({x})*({x}))/(({x})*{math.sqrt(math.pi)!r})*(1.0 - {t} + 3.0*{t}*{t} "
-            f"- 15.0*{t}*{t}*{t} + 105.0*{t}*{t}*{t}*{t}))")
-    return f"(CASE WHEN ({x}) > {_ERF_SERIES_MAX} THEN {asym} ELSE {series} END)"
-
-
 def two_proportion_z(count1: Column, nobs1: Column, count2: Column, nobs2: Column) -> tuple[Column, Column]:
     """Pooled two-proportion z and two-sided p; both null when the pooled variance is 0."""
     c1, n1, c2, n2 = (c.cast("double") for c in (count1, nobs1, count2, nobs2))

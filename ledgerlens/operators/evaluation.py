@@ -146,6 +146,11 @@ def threshold_grid(scored: DataFrame, capacity: float = 0.02) -> DataFrame:
 def select_threshold(scored: DataFrame, capacity: float = 0.02, alpha: float = 0.05) -> DataFrame:
     """Lowest false-positive rate among candidates keeping the capacity threshold's recall, with a z-test."""
     grid = [(r["kind"], r["threshold"]) for r in threshold_grid(scored, capacity).collect()]
+    return select_threshold_from_grid(scored, grid, alpha)
+
+
+def select_threshold_from_grid(scored: DataFrame, grid: list[tuple[str, float]], alpha: float = 0.05) -> DataFrame:
+    """``select_threshold`` with a precomputed grid of (kind, threshold) pairs."""
     cands = sorted({t for k, t in grid if k == "candidate"})
     base_t = [t for k, t in grid if k == "capacity"][0]
     sweep = threshold_sweep(scored, cands + [base_t])
