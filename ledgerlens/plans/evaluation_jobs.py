@@ -258,3 +258,14 @@ def review_queue(spark: SparkSession, root: str, threshold: float = 0.5, limit:
     w = Window.orderBy(F.col("score").desc(), "transaction_id")
     return top.select(F.row_number().over(w).alias("rank"), "transaction_id", "customer_id", "amount", "score")
 
+
+
+def review_queue_explained(spark: SparkSession, root: str, threshold: float = 0.5, limit: int = 50) -> DataFrame:
+    """The review queue with each transaction's rule-based reason: which to open first, and why."""
+    from ledgerlens.operators.explain import rule_explanation
+    queue = review_queue(spark, root, threshold, limit)
+    feats = inputs.features(spark, root).join(queue.select("transaction_id"), "transaction_id", "left_semi")
+    reasons = rule_explanation(feats).select("transaction_id", F.col("typology").alias("reason_typology"),
+                                             F.col("explanation").alias("reason"))
+    return (queue.join(reasons, "transaction_id", "left").orderBy("rank")
+            .select("rank", "transaction_id", "customer_id", "amount", "score", "reason_typology", "reason"))

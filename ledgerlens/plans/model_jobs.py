@@ -211,11 +211,10 @@ def batch_score_flagged(spark: SparkSession, root: str, out: str | None = None)
     """Flagged test-split transactions with their features as JSON; exported with the served customer columns."""
     rows, n = feature_rows(spark, root)
     test_ids = rows.where(split_col(n, TRAIN, VAL) == "test").select("transaction_id", *FEATURE_COLUMNS)
-    scored = score_with_bundle(test_ids, load_bundle(spark, bundle_path(spark, root))).where("is_flagged")
+    scored = score_with_bundle(test_ids, load_bundle(spark, bundle_path(spark, root))).where("is_flagged").select(
+        "transaction_id", F.to_json(F.struct(*FEATURE_COLUMNS)).alias("features"), "anomaly_probability", "is_flagged")
     led = inputs.ledger(spark, root)
-    out_rows = (scored.join(led, "transaction_id")
-                .select(*[c for c in led.columns],
-                        F.to_json(F.struct(*FEATURE_COLUMNS)).alias("features"), "anomaly_probability", "is_flagged"))
+    out_rows = scored.join(led, "transaction_id").select(*led.columns, "features", "anomaly_probability", "is_flagged")
     target = out or _store_dir(spark, root, "export")
     out_rows.write.mode("overwrite").parquet(os.path.join(target, "flagged"))
     inputs.customers(spark, root).select("customer_id", "segment", "home_country", "declared_risk_rating", "peer_group") \
@@ -262,7 +261,7 @@ def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int =
     return out, oof
 
 
-def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=60)) -> DataFrame:
+def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=30)) -> DataFrame:
     """Average precision per expanding fold inside the training split, plus the mean and deviation (fold -1)."""
     train, n = _train_rows(spark, root)
     per, _ = cross_validate(train, n, params)
@@ -272,7 +271,7 @@ def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtPara
     return spark.createDataFrame(rows, "fold int, n_train long, n_test long, average_precision double, std double")
 
 
-def oof_predictions(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=60)) -> DataFrame:
+def oof_predictions(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=30)) -> DataFrame:
     """Scores of each fold's test block from the model trained on that fold's earlier rows."""
     train, n = _train_rows(spark, root)
     _, oof = cross_validate(train, n, params)
@@ -342,7 +341,7 @@ def train_baseline_forest(spark: SparkSession, root: str, test_size: float = 0.2
                                  "f1 double, average_precision double, first_test_timestamp timestamp")
 
 
-def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 2, rounds: tuple[int, int] = (20, 60),
+def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 2, rounds: tuple[int, int] = (10, 30),
                         capacity: float = CAPACITY) -> DataFrame:
     """Stacked model end to end: tune on expanding folds, refit, thresholds out of fold, validation and test metrics."""
     rows, n = stacked_rows(spark, root)
@@ -377,3 +376,8 @@ def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 2, round
     return res.select("split", "threshold_kind", "threshold", "n_rows", "n_flagged", "tp", "fp", "precision", "recall",
                       "fp_rate", low.alias("precision_low"), high.alias("precision_high"))
 
+
+
+def tune_gbt_small_search(spark: SparkSession, root: str) -> DataFrame:
+    """``tune_gbt`` with 3 trials and 10-30 rounds: the same search at a cost that suits small test data."""
+    return tune_gbt(spark, root, n_trials=3, rounds=(10, 30))
