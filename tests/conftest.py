@@ -49,6 +49,11 @@ def _close(a, b, tol):
     return a == b
 
 
+def _key(v):
+    v = _norm(v)
+    return round(v, 9) if isinstance(v, float) else v
+
+
 def assert_same_rows(spark_df, con, sql, key, tol=1e-9, columns=None):
     """Compare a Spark result with DuckDB SQL by key, column by column, with float tolerance."""
     columns = columns or spark_df.columns
@@ -58,8 +63,8 @@ def assert_same_rows(spark_df, con, sql, key, tol=1e-9, columns=None):
     want = {}
     for tup in rel.fetchall():
         row = dict(zip(names, tup))
-        want[tuple(_norm(row[k]) for k in key)] = row
-    got = {tuple(_norm(x) for x in k): v for k, v in got.items()}
+        want[tuple(_key(row[k]) for k in key)] = row
+    got = {tuple(_key(x) for x in k): v for k, v in got.items()}
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = []
     for k, w in want.items():
