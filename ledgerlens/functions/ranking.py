@@ -71,13 +71,16 @@ def exact_group_median(df: DataFrame, group_col: str, value_col: str, out_col: s
     """Exact median of ``value_col`` per group (mean of the two middle values for even counts).
 
     Rows are first collapsed to (group, value, count) with map-side combining, so memory
-    and the per-group sort scale with the number of distinct values, not with rows.
+    scales with the number of distinct values, not with rows. The running counts come
+    from ``grouped_running_sums``, which cuts the (group, value) key into balanced
+    ranges, so a group holding a third of all values is still spread over many tasks.
     """
     counts = (df.where(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
               .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counts.withColumn("_cum", F.sum("_c").over(w))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(group_col)))
+    sizes = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
+    cum = (grouped_running_sums(counts, [group_col], [value_col], ["_c"])
+           .withColumnRenamed("_c_cum", "_cum")
+           .join(sizes, group_col)
            .withColumn("_prev", F.col("_cum") - F.col("_c")))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
