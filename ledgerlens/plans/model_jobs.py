@@ -12,9 +12,11 @@ import hashlib
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from ledgerlens.sources import stores
 MODEL_COLUMNS = FEATURE_COLUMNS + ["if_anomaly_score"]
 TRAIN, VAL = 0.7, 0.15
 CAPACITY = 0.02
+# Model fits submitted at once from driver threads during cross-validation and tuning.
+FIT_PARALLELISM = 8
 
 
 def _store_dir(spark: SparkSession, root: str, *parts: object) -> str:
@@ -236,9 +240,17 @@ def tree_shap(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation and tuning
 
-def _fold_frames(rows: DataFrame, n: int, folds: int = 4, min_train: float = 0.4):
-    for fold, lo, hi in fold_bounds(n, folds, min_train):
-        yield fold, rows.where(F.col("_r") < lo), rows.where((F.col("_r") >= lo) & (F.col("_r") < hi))
+def _concurrently(fn, items: list, parallelism: int) -> list:
+    """``fn`` over ``items`` from a pool of driver threads, results in input order.
+
+    Each call submits its own Spark jobs and the scheduler interleaves them, as Spark
+    ML's ``CrossValidator`` does with its ``parallelism``: the many small jobs of a
+    boosting round no longer leave executors idle between them.
+    """
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
 
 
 def _train_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
@@ -247,21 +259,35 @@ def _train_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     return rows.where(F.col("_r") < n_train), n_train
 
 
-def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int = 4) -> tuple[list[tuple], DataFrame]:
-    """Per fold (fold, n_train, n_test, AP) and the out-of-fold scores."""
-    out, oof = [], None
-    for fold, tr, te in _fold_frames(train, n, folds):
-        model = gbt.fit_gbt(tr, MODEL_COLUMNS, params)
-        pred = gbt.predict(model, te, MODEL_COLUMNS).select(
-            "transaction_id", F.lit(fold).alias("fold"), "anomaly_probability", "label").checkpoint()
-        ap = ev.average_precision(pred.select(F.lit(1).alias("_all"), F.col("anomaly_probability").alias("score"), "label"),
-                                  ["_all"]).first()["average_precision"]
-        out.append((fold, tr.count(), pred.count(), float(ap)))
-        oof = pred if oof is None else oof.unionByName(pred)
+def _fold_ap(train: DataFrame, params: gbt.GbtParams, lo: int, hi: int, keep_scores: bool) -> tuple[float, DataFrame | None]:
+    """Fit on ranks [0, lo), score ranks [lo, hi); AP of the scored block and, optionally, the scores."""
+    model = gbt.fit_gbt(train.where(F.col("_r") < lo), MODEL_COLUMNS, params)
+    pred = gbt.predict(model, train.where((F.col("_r") >= lo) & (F.col("_r") < hi)), MODEL_COLUMNS).select(
+        "transaction_id", "anomaly_probability", "label")
+    if keep_scores:
+        pred = pred.checkpoint()
+    ap = ev.average_precision(pred.select(F.lit(1).alias("_all"), F.col("anomaly_probability").alias("score"), "label"),
+                              ["_all"]).first()["average_precision"]
+    return float(ap), (pred if keep_scores else None)
+
+
+def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int = 4,
+                   parallelism: int = FIT_PARALLELISM) -> tuple[list[tuple], DataFrame]:
+    """Per fold (fold, n_train, n_test, AP) and the out-of-fold scores; folds are fitted concurrently.
+
+    ``train`` carries the dense rank ``_r`` (0 .. n-1), so a fold's sizes are its rank bounds.
+    """
+    bounds = fold_bounds(n, folds)
+    results = _concurrently(lambda b: _fold_ap(train, params, b[1], b[2], True), bounds, parallelism)
+    out = [(fold, lo, hi - lo, ap) for (fold, lo, hi), (ap, _) in zip(bounds, results)]
+    oof = None
+    for (fold, _, _), (_, pred) in zip(bounds, results):
+        part = pred.select("transaction_id", F.lit(fold).alias("fold"), "anomaly_probability", "label")
+        oof = part if oof is None else oof.unionByName(part)
     return out, oof
 
 
-def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=30)) -> DataFrame:
+def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams()) -> DataFrame:
     """Average precision per expanding fold inside the training split, plus the mean and deviation (fold -1)."""
     train, n = _train_rows(spark, root)
     per, _ = cross_validate(train, n, params)
@@ -271,7 +297,7 @@ def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtPara
     return spark.createDataFrame(rows, "fold int, n_train long, n_test long, average_precision double, std double")
 
 
-def oof_predictions(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams(rounds=30)) -> DataFrame:
+def oof_predictions(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams()) -> DataFrame:
     """Scores of each fold's test block from the model trained on that fold's earlier rows."""
     train, n = _train_rows(spark, root)
     _, oof = cross_validate(train, n, params)
@@ -290,27 +316,40 @@ def sample_params(n_trials: int, seed: int = 42, rounds: tuple[int, int] = (100,
     return out
 
 
-def tune(spark: SparkSession, root: str, n_trials: int, folds: int = 4, rounds: tuple[int, int] = (100, 500),
-         seed: int = 42) -> tuple[list[tuple], gbt.GbtParams]:
-    train, n = _train_rows(spark, root)
-    trials = []
-    for i, p in enumerate(sample_params(n_trials, seed, rounds)):
-        per, _ = cross_validate(train, n, p, folds)
-        trials.append((i, p, float(np.mean([x[3] for x in per]))))
+TRIAL_SCHEMA = "trial int, rounds int, learning_rate double, leaves int, depth int, min_leaf_rows int, mean_ap double"
+
+
+def tune(spark: SparkSession, root: str, n_trials: int = 30, folds: int = 4, rounds: tuple[int, int] = (100, 500),
+         seed: int = 42, parallelism: int = FIT_PARALLELISM) -> tuple[list[tuple], gbt.GbtParams]:
+    """Seeded search; every (trial, fold) fit runs concurrently. Trials are stored and reused by later jobs.
+
+    Returns ``[(trial, params, mean_ap)]`` and the best parameters (highest mean AP, lowest trial on ties).
+    """
+    path = _store_dir(spark, root, "tuning_trials", n_trials, folds, rounds, seed)
+    if not stores.exists(spark, path):
+        train, n = _train_rows(spark, root)
+        train = train.select("_r", "transaction_id", "label", *MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        params = sample_params(n_trials, seed, rounds)
+        tasks = [(i, lo, hi) for i in range(n_trials) for _, lo, hi in fold_bounds(n, folds)]
+        aps = _concurrently(lambda t: _fold_ap(train, params[t[0]], t[1], t[2], False)[0], tasks, parallelism)
+        train.unpersist()
+        mean = [float(np.mean([ap for (i, _, _), ap in zip(tasks, aps) if i == k])) for k in range(n_trials)]
+        spark.createDataFrame([(k, p.rounds, p.learning_rate, p.leaves, p.depth, p.min_leaf_rows, mean[k])
+                               for k, p in enumerate(params)], TRIAL_SCHEMA).write.mode("overwrite").parquet(path)
+    trials = [(r["trial"], gbt.GbtParams(rounds=r["rounds"], learning_rate=r["learning_rate"], leaves=r["leaves"],
+                                         depth=r["depth"], min_leaf_rows=r["min_leaf_rows"]), r["mean_ap"])
+              for r in spark.read.parquet(path).orderBy("trial").collect()]
     best = max(trials, key=lambda t: (t[2], -t[0]))
     return trials, best[1]
 
 
 def tune_gbt(spark: SparkSession, root: str, n_trials: int = 30, rounds: tuple[int, int] = (100, 500)) -> DataFrame:
     """Trials of the seeded search with their mean cross-validated AP; the best is marked."""
-    trials, best = tune(spark, root, n_trials, rounds=rounds)
+    trials, _ = tune(spark, root, n_trials, rounds=rounds)
     best_mean = max(t[2] for t in trials)
     best_trial = min(t[0] for t in trials if t[2] == best_mean)
     rows = [(i, p.rounds, p.learning_rate, p.leaves, p.depth, p.min_leaf_rows, ap, i == best_trial) for i, p, ap in trials]
-    out = spark.createDataFrame(rows, "trial int, rounds int, learning_rate double, leaves int, depth int, "
-                                      "min_leaf_rows int, mean_ap double, best boolean")
-    out.write.mode("overwrite").parquet(_store_dir(spark, root, "tuning_trials", n_trials, rounds))
-    return out
+    return spark.createDataFrame(rows, TRIAL_SCHEMA + ", best boolean")
 
 
 # ---------------------------------------------------------------- pipelines
@@ -341,7 +380,7 @@ def train_baseline_forest(spark: SparkSession, root: str, test_size: float = 0.2
                                  "f1 double, average_precision double, first_test_timestamp timestamp")
 
 
-def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 2, rounds: tuple[int, int] = (10, 30),
+def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 30, rounds: tuple[int, int] = (100, 500),
                         capacity: float = CAPACITY) -> DataFrame:
     """Stacked model end to end: tune on expanding folds, refit, thresholds out of fold, validation and test metrics."""
     rows, n = stacked_rows(spark, root)
@@ -375,9 +414,3 @@ def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 2, round
     low, high = wilson_bounds(F.col("tp"), F.col("n_flagged"))
     return res.select("split", "threshold_kind", "threshold", "n_rows", "n_flagged", "tp", "fp", "precision", "recall",
                       "fp_rate", low.alias("precision_low"), high.alias("precision_high"))
-
-
-
-def tune_gbt_small_search(spark: SparkSession, root: str) -> DataFrame:
-    """``tune_gbt`` with 3 trials and 10-30 rounds: the same search at a cost that suits small test data."""
-    return tune_gbt(spark, root, n_trials=3, rounds=(10, 30))

@@ -109,3 +109,27 @@ def test_scores_do_not_depend_on_partitioning(spark):
     a = iforest.score_forest(df, nodes, ["a", "b"]).select("transaction_id", "if_anomaly_score")
     b = iforest.score_forest(df.repartition(7), nodes, ["a", "b"]).select("transaction_id", "if_anomaly_score")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_search_laws_and_stored_trials(spark):
+    import os
+
+    from ledgerlens.plans import model_jobs
+    from ledgerlens.plans.evaluation_jobs import fold_bounds
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = model_jobs.tune_gbt(spark, root, n_trials=3, rounds=(5, 8)).orderBy("trial").collect()
+    assert [r["trial"] for r in out] == [0, 1, 2]
+    assert sum(r["best"] for r in out) == 1
+    best = [r for r in out if r["best"]][0]
+    assert best["mean_ap"] == max(r["mean_ap"] for r in out)
+    for r in out:
+        assert 5 <= r["rounds"] <= 8 and 0.01 <= r["learning_rate"] <= 0.2 and 15 <= r["leaves"] <= 127
+        assert 3 <= r["depth"] <= 10 and 5 <= r["min_leaf_rows"] <= 100 and 0.0 <= r["mean_ap"] <= 1.0
+    again = model_jobs.tune_gbt(spark, root, n_trials=3, rounds=(5, 8)).orderBy("trial").collect()
+    assert again == out
+
+    train, n = model_jobs._train_rows(spark, root)
+    per, oof = model_jobs.cross_validate(train, n, gbt.GbtParams(rounds=5))
+    assert [(f, a, b) for f, a, b, _ in per] == [(f, lo, hi - lo) for f, lo, hi in fold_bounds(n, 4)]
+    assert oof.count() == sum(b for _, _, b, _ in per)
