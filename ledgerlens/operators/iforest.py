@@ -111,41 +111,50 @@ def fit_forest(rows: DataFrame, features: list[str], id_col: str = "transaction_
 
 
 class Forest:
-    """A fitted forest held as NumPy arrays (small: bounded by trees x nodes)."""
+    """A fitted forest held as flat NumPy arrays (small: bounded by trees x nodes).
+
+    Leaves point to themselves with an infinite cut, so every row takes exactly
+    ``max_depth`` steps and a step is a few gathers over an (rows x trees) matrix.
+    Each leaf stores its full path length: its depth plus c(size) for the points
+    left unseparated below it.
+    """
 
     def __init__(self, nodes: pd.DataFrame, features: list[str]):
         self.features = list(features)
         nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
-        self.n_trees = int(nodes["tree"].max()) + 1
         # Nodes of a tree are numbered 0..k-1 and stored contiguously, so the root's index is index - node.
         base = nodes.index.to_numpy() - nodes["node"].to_numpy()
+        me = nodes.index.to_numpy()
+        leaf = nodes["is_leaf"].to_numpy(dtype=bool)
         fidx = {f: i for i, f in enumerate(self.features)}
-        self.feature = np.array([fidx.get(f, -1) if isinstance(f, str) else -1 for f in nodes["feature"]])
-        self.cut = nodes["cut"].to_numpy(dtype=float)
-        self.left = np.where(nodes["left"].to_numpy() >= 0, nodes["left"].to_numpy() + base, -1)
-        self.right = np.where(nodes["right"].to_numpy() >= 0, nodes["right"].to_numpy() + base, -1)
-        self.leaf = nodes["is_leaf"].to_numpy(dtype=bool)
-        self.size = nodes["size"].to_numpy(dtype=float)
-        roots = nodes.index[nodes["node"] == 0].to_numpy()
-        self.roots = roots
-        self.psi = float(self.size[roots].max())
+        self.feature = np.array([0 if lf else fidx[f] for f, lf in zip(nodes["feature"], leaf)], dtype=np.intp)
+        self.cut = np.where(leaf, np.inf, nodes["cut"].to_numpy(dtype=float))
+        left = np.where(leaf, me, nodes["left"].to_numpy() + base)
+        right = np.where(leaf, me, nodes["right"].to_numpy() + base)
+        self.child = np.stack([left, right], axis=1).ravel().astype(np.intp)
+        self.roots = me[nodes["node"].to_numpy() == 0].astype(np.intp)
+        depth = np.zeros(len(nodes))
+        frontier = self.roots
+        level = 0
+        while frontier.size:
+            depth[frontier] = level
+            inner = frontier[~leaf[frontier]]
+            frontier = np.concatenate([left[inner], right[inner]]).astype(np.intp)
+            level += 1
+        self.max_depth = int(depth.max()) if len(depth) else 0
+        size = nodes["size"].to_numpy(dtype=float)
+        self.path = depth + _c_vec(size)
+        self.psi = float(size[self.roots].max())
+        self.n_trees = len(self.roots)
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        n = x.shape[0]
-        total = np.zeros(n)
-        for root in self.roots:
-            node = np.full(n, root)
-            depth = np.zeros(n)
-            active = ~self.leaf[node]
-            while active.any():
-                idx = np.flatnonzero(active)
-                cur = node[idx]
-                go_left = x[idx, self.feature[cur]] < self.cut[cur]
-                node[idx] = np.where(go_left, self.left[cur], self.right[cur])
-                depth[idx] += 1
-                active = ~self.leaf[node]
-            total += depth + _c_vec(self.size[node])
-        mean = total / len(self.roots)
+        """Scores of a batch: all trees are walked together, one level per step."""
+        node = np.tile(self.roots, (x.shape[0], 1))
+        rows = np.arange(x.shape[0])[:, None]
+        for _ in range(self.max_depth):
+            go_right = ~(x[rows, self.feature[node]] < self.cut[node])
+            node = self.child[2 * node + go_right]
+        mean = self.path[node].sum(axis=1) / self.n_trees
         return np.power(2.0, -mean / c_factor(self.psi))
 
 
