@@ -152,7 +152,7 @@ def psi_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, root: str, train: float = 0.7, val: float = 0.15) -> DataFrame:
     """PSI of each model input and of the stacked score, training period against test period."""
-    feats = inputs.features(spark, root, carry=["timestamp"]).checkpoint()
+    feats = inputs.stored_features(spark, root, carry=["timestamp"])
     n = feats.count()
     ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r")
     scores = latest_scores(inputs.table(spark, root, "model_scores"), "stacked_v7").select("transaction_id", "score")
@@ -264,7 +264,7 @@ def review_queue_explained(spark: SparkSession, root: str, threshold: float = 0.
     """The review queue with each transaction's rule-based reason: which to open first, and why."""
     from ledgerlens.operators.explain import rule_explanation
     queue = review_queue(spark, root, threshold, limit)
-    feats = inputs.features(spark, root).join(queue.select("transaction_id"), "transaction_id", "left_semi")
+    feats = inputs.stored_features(spark, root).join(queue.select("transaction_id"), "transaction_id", "left_semi")
     reasons = rule_explanation(feats).select("transaction_id", F.col("typology").alias("reason_typology"),
                                              F.col("explanation").alias("reason"))
     return (queue.join(reasons, "transaction_id", "left").orderBy("rank")

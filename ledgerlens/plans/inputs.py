@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.features import build_features
+from ledgerlens.operators.features import FEATURE_COLUMNS, build_features
+from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources import stores
 from ledgerlens.sources.clean import (clean_ledger, model_rows, norm, one_record_customers, scored_labels,
                                       HIGH_RISK_COUNTRIES)
 from ledgerlens.sources.tables import read_table
@@ -30,6 +36,28 @@ def features(spark: SparkSession, root: str, carry: list[str] | None = None) ->
     return build_features(model_rows(ledger(spark, root)), customers(spark, root), carry=carry)
 
 
+# Ledger columns stored next to the features: enough to split by time, group by customer and label.
+STORED_CARRY = ["timestamp", "customer_id", "is_anomalous"]
+
+
+def store_dir(spark: SparkSession, root: str, *parts: object) -> str:
+    """Folder under the shared checkpoint folder for a table derived from ``root``: same inputs, same folder."""
+    key = hashlib.sha1(json.dumps([os.path.abspath(root), *map(str, parts)]).encode()).hexdigest()[:16]
+    return os.path.join(ensure_checkpoint_dir(spark), "models", key)
+
+
+def stored_features(spark: SparkSession, root: str, carry: list[str] | None = None) -> DataFrame:
+    """Feature rows of ``root``, computed once per session and stored; later jobs read the stored table.
+
+    Returns ``transaction_id``, the features and the requested ``carry`` columns (a subset
+    of ``STORED_CARRY``).
+    """
+    path = store_dir(spark, root, "features")
+    if not stores.exists(spark, path):
+        features(spark, root, carry=STORED_CARRY).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("transaction_id", *FEATURE_COLUMNS, *(carry or []))
+
+
 def scored(spark: SparkSession, root: str, model_version: str | None = None) -> DataFrame:
     """Latest non-null score per (transaction, model) with the clean ledger label."""
     return scored_labels(table(spark, root, "model_scores"), ledger(spark, root), model_version)

@@ -55,7 +55,7 @@ def validate_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_features(inputs.features(spark, root))
+    return quality.validate_features(inputs.stored_features(spark, root))
 
 
 def validate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def scan_velocity_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_peer_deviation(spark: SparkSession, root: str) -> DataFrame:
-    return patterns.scan_peer_deviation(inputs.ledger(spark, root), inputs.features(spark, root))
+    return patterns.scan_peer_deviation(inputs.ledger(spark, root), inputs.stored_features(spark, root))
 
 
 def scan_geographic_risk(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ and later jobs load it, as a serving system loads a trained bundle.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import math
 import os
@@ -28,7 +27,6 @@ from ledgerlens.operators import gbt, iforest
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.plans import inputs
 from ledgerlens.plans.evaluation_jobs import fold_bounds
-from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import stores
 
 MODEL_COLUMNS = FEATURE_COLUMNS + ["if_anomaly_score"]
@@ -39,15 +37,14 @@ FIT_PARALLELISM = 8
 
 
 def _store_dir(spark: SparkSession, root: str, *parts: object) -> str:
-    key = hashlib.sha1(json.dumps([os.path.abspath(root), *map(str, parts)]).encode()).hexdigest()[:16]
-    return os.path.join(ensure_checkpoint_dir(spark), "models", key)
+    return inputs.store_dir(spark, root, *parts)
 
 
 def feature_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """Feature rows with label, timestamp and customer, ranked by (timestamp, id); stored once per session."""
     path = _store_dir(spark, root, "ranked_features")
     if not stores.exists(spark, path):
-        feats = inputs.features(spark, root, carry=["timestamp", "customer_id", "is_anomalous"])
+        feats = inputs.stored_features(spark, root, carry=["timestamp", "customer_id", "is_anomalous"])
         ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r").withColumn(
             "label", F.coalesce(F.col("is_anomalous"), F.lit(False))).drop("is_anomalous")
         ranked.write.mode("overwrite").parquet(path)
