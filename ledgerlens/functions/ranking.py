@@ -75,8 +75,9 @@ def exact_group_median(df: DataFrame, group_col: str, value_col: str, out_col: s
     from ``grouped_running_sums``, which cuts the (group, value) key into balanced
     ranges, so a group holding a third of all values is still spread over many tasks.
     """
+    # Stored once: the range split counts and samples it, and the totals read it again.
     counts = (df.where(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
-              .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c")))
+              .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
     sizes = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
     cum = (grouped_running_sums(counts, [group_col], [value_col], ["_c"])
            .withColumnRenamed("_c_cum", "_cum")
@@ -135,7 +136,8 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, levels
     """
     vals = df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)) if dict(df.dtypes)[value_col] == "double" \
         else df.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    # Stored once: the range split counts and samples it, and the totals read it again.
+    counts = vals.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     cum = grouped_running_sums(counts, group_cols, [value_col], ["_c"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     lv = F.array(*[F.lit(float(q)) for q in levels])

@@ -13,7 +13,9 @@ is a prefix total over that sequence or a difference of two prefix totals:
 
 Busy customers are split into time chunks by ``functions.sequences.prefix_lookup``,
 so no task ever holds more than one chunk, however many rows one customer has.
-Sums of money are kept in decimal so differences of prefix totals are exact.
+Sums of money are kept in whole cents (long), so differences of prefix totals are
+exact and stay inside whole-stage code generation; squared amounts, which only feed
+the deviation, are doubles.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ MICROS = 1_000_000
 CHUNK_ROWS = 1_000_000
 MAD_SCALE = 1.4826
 MONEY = "decimal(18,2)"
+CENTS = 100
 
 FEATURE_COLUMNS = [
     "velocity_count_1h", "velocity_sum_1h", "velocity_count_24h", "velocity_sum_24h",
@@ -61,7 +64,7 @@ def _prefix_totals(base: DataFrame, chunk_rows: int) -> DataFrame:
     """Running totals per customer for real rows and one AFTER probe per sliding window."""
     real = base.select(
         "customer_id", "_t", F.col("transaction_id").alias("_id"), F.lit(1).alias("_cnt"), "_amt", "_rnd",
-        (F.col("_amt") * F.col("_amt")).alias("_a2"), "_hr", (F.col("_hr") * F.col("_hr")).alias("_h2"),
+        (F.col("amount") * F.col("amount")).alias("_a2"), "_hr", (F.col("_hr") * F.col("_hr")).alias("_h2"),
         F.col("channel").alias("_ch"))
     probes = None
     for k, (_, secs) in enumerate(WINDOWS):
@@ -89,10 +92,12 @@ def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame
         *[c for c in carry if c not in ("transaction_id", "customer_id", "timestamp", "amount", "channel",
                                          "counterparty_id", "is_cross_border")],
         F.unix_micros("timestamp").alias("_t"),
-        F.col("amount").cast(MONEY).alias("_amt"),
+        F.round(F.col("amount") * CENTS).cast("long").alias("_amt"),
         (F.col("amount") % 100 == 0).cast("int").alias("_rnd"),
         F.pmod(F.floor(F.unix_micros("timestamp") / F.lit(3600 * MICROS)), F.lit(24)).cast("int").alias("_hr"),
-    )
+    ).checkpoint()
+    # ``base`` is stored once: the window probes, customer statistics, first counterparties
+    # and peer statistics all read it instead of cleaning the ledger again.
     totals = _prefix_totals(base, chunk_rows)
     real = totals.where(F.col("_kind") == REAL).drop("_kind", "_win")
     probes = totals.where(F.col("_kind") == AFTER).groupBy("transaction_id").agg(
@@ -104,7 +109,7 @@ def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame
               .agg(F.min(F.struct("_t", "transaction_id"))["transaction_id"].alias("transaction_id"))
               .select("transaction_id", F.lit(True).alias("_first")))
     if peer_stats is None:
-        peer_stats = peer_statistics(rows, customers)
+        peer_stats = peer_statistics(base, customers)
     groups = customers.select("customer_id", "peer_group")
 
     df = (base.join(real, "transaction_id").join(probes, "transaction_id", "left")
@@ -113,8 +118,8 @@ def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame
           .join(peer_stats.select("peer_group", "peer_median", "peer_mad"), "peer_group", "left"))
 
     n_prior = (F.col("_cnt_g") - 1).cast("double")
-    mean = F.when(n_prior > 0, (F.col("_amt_g") - F.col("_amt")).cast("double") / n_prior)
-    var = (F.col("_a2_g") - F.col("_amt") * F.col("_amt")).cast("double") / n_prior - mean * mean
+    mean = F.when(n_prior > 0, (F.col("_amt_g") - F.col("_amt")).cast("double") / CENTS / n_prior)
+    var = (F.col("_a2_g") - F.col("amount") * F.col("amount")) / n_prior - mean * mean
     std = F.when(n_prior > 0, F.sqrt(F.greatest(var, F.lit(0.0))))
     h_mean = F.when(n_prior > 0, (F.col("_hr_g") - F.col("_hr")).cast("double") / n_prior)
     h_var = (F.col("_h2_g") - F.col("_hr") * F.col("_hr")).cast("double") / n_prior - h_mean * h_mean
@@ -123,7 +128,8 @@ def build_features(rows: DataFrame, customers: DataFrame, peer_stats: DataFrame
     feats: list[Column] = []
     for k, (name, _) in enumerate(WINDOWS):
         feats.append((F.col("_cnt_g") - F.coalesce(F.col(f"_pc{k}"), F.lit(0))).cast("double").alias(f"velocity_count_{name}"))
-        feats.append((F.col("_amt_g") - F.coalesce(F.col(f"_pa{k}"), F.lit(0))).cast("double").alias(f"velocity_sum_{name}"))
+        feats.append(((F.col("_amt_g") - F.coalesce(F.col(f"_pa{k}"), F.lit(0))).cast("double") / CENTS)
+                     .alias(f"velocity_sum_{name}"))
     feats += [
         F.when(mean.isNull() | (mean == 0), F.lit(1.0)).otherwise(F.col("amount") / mean).alias("amount_to_avg_ratio"),
         zscore(F.col("amount"), mean, std, F.greatest(F.lit(0.05) * F.abs(mean), F.lit(1.0))).alias("personal_amount_zscore"),

@@ -19,14 +19,14 @@ from ledgerlens.operators.features import FEATURE_COLUMNS
 def write_features(features_with_ts: DataFrame, path: str) -> None:
     """Write feature rows partitioned by UTC booking date (needs a ``timestamp`` column).
 
-    Rows are range-partitioned on (booking_date, transaction_id) first, so each write
-    task covers a narrow span of dates: the store gets about one file per task plus
-    one per date, instead of one file per (task, date) pair. A busy date is split
-    across several tasks by the id tie-breaker.
+    The rows are rebalanced on the date first (Spark's REBALANCE hint), so each write
+    task holds few dates and the store gets about one file per date instead of one
+    per (task, date) pair. Adaptive execution splits a busy date over several tasks
+    and merges small ones, without an extra pass to sample the input.
     """
     (features_with_ts.withColumn("booking_date", F.to_date("timestamp"))
      .select("transaction_id", *FEATURE_COLUMNS, "booking_date")
-     .repartitionByRange("booking_date", "transaction_id")
+     .hint("rebalance", "booking_date")
      .write.mode("overwrite").partitionBy("booking_date").parquet(path))
 
 
