@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import patterns, profiling, quality
 from ledgerlens.functions.ranking import global_rank
-from ledgerlens.operators.features import peer_zscore
+from ledgerlens.operators.features import peer_statistics, peer_zscore
 from ledgerlens.plans import inputs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import stores
-from ledgerlens.sources.clean import first_customer_records
+from ledgerlens.sources.clean import first_customer_records, model_rows
 from ledgerlens.sources.tables import SCHEMAS, read_raw, require_schema
 from ledgerlens.functions.stats import two_proportion_z
 
@@ -43,6 +43,15 @@ def features_load_or_build(spark: SparkSession, root: str, store: str | None = N
     return feats.select("transaction_id", "velocity_count_24h", "peer_zscore", "is_new_counterparty")
 
 
+def peer_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and median absolute deviation of amount per peer group, over model-ready rows.
+
+    These are the statistics behind every transaction's peer z-score; a refresh of the
+    stored peer statistics publishes the same numbers.
+    """
+    return peer_statistics(model_rows(inputs.ledger(spark, root)), inputs.customers(spark, root))
+
+
 def validate_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rule violation counts of the raw ledger; violating rows go to a quarantine table."""
     txns = inputs.table(spark, root, "bank_txns")
