@@ -52,8 +52,15 @@ def range_ids(df: DataFrame, order_cols: list[str], rows_per_range: int = ROWS_P
 
 
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add a 0-based dense position over the ascending, unique, non-null key ``order_cols``."""
+                rows_per_range: int = ROWS_PER_RANGE, stored: bool = False) -> DataFrame:
+    """Add a 0-based dense position over the ascending, unique, non-null key ``order_cols``.
+
+    The rank counts its input, samples it and reads it twice more; unless ``stored`` says
+    ``df`` is already a stored table, it is checkpointed first so those passes do not
+    recompute it.
+    """
+    if not stored:
+        df = df.checkpoint()
     ranged, n_ranges = range_ids(df, order_cols, rows_per_range)
     local = Window.partitionBy("_range").orderBy(*order_cols)
     ranked = ranged.withColumn("_pos", F.row_number().over(local) - 1)
@@ -126,6 +133,18 @@ def grouped_running_sums(df: DataFrame, group_cols: list[str], order_cols: list[
         *[(F.coalesce(F.col(f"_{c}_off"), F.lit(0)) + F.col(f"_{c}_run")).alias(f"{c}_cum") for c in sum_cols])
 
 
+def _levels_below(levels: list[float], position, bound: Column) -> Column:
+    """Number of ascending ``levels`` whose ``position(level)`` is below ``bound``, by binary search."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(position(F.lit(levels[mid])) < bound, build(mid + 1, hi)).otherwise(build(lo, mid))
+
+    return build(0, len(levels))
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, levels: list[float]) -> DataFrame:
     """Quantiles with linear interpolation between order statistics (position q * (n - 1)).
 
@@ -141,9 +160,18 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, levels
     cum = grouped_running_sums(counts, group_cols, [value_col], ["_c"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     lv = F.array(*[F.lit(float(q)) for q in levels])
-    with_n = cum.join(sizes, group_cols)
     prev = F.col("_c_cum") - F.col("_c")
-    # For each distinct value, the levels whose lower or upper order statistic it holds.
+    # Cheap first cut: a value matters only if its position interval [prev, cum) holds some
+    # level's lower or upper order statistic; a few rows per level pass.
+    qs = sorted({float(q) for q in levels})
+    last = F.col("_n") - 1
+
+    def holds(rounding) -> Column:
+        return (_levels_below(qs, lambda q: rounding(q * last), prev)
+                < _levels_below(qs, lambda q: rounding(q * last), F.col("_c_cum")))
+
+    with_n = cum.join(sizes, group_cols).where(holds(F.floor) | holds(F.ceil))
+    # For each remaining value, the levels whose lower or upper order statistic it holds.
     picks = with_n.select(
         *group_cols, F.col(value_col).cast("double").alias("_v"), "_n", prev.alias("_prev"), F.col("_c_cum").alias("_cum"),
         F.filter(F.transform(lv, lambda q, i: F.struct(i.alias("level"), q.alias("q"))),

@@ -27,10 +27,10 @@ def capacity_count(n: int, capacity: float) -> int:
 def top_capacity(scored: DataFrame, capacity: float = 0.02) -> DataFrame:
     """Rank by score descending (ties by id) and flag exactly the top capacity share."""
     base = scored.select("transaction_id", "score", (-F.col("score")).alias("_neg"), *[c for c in scored.columns
-                                                                                       if c not in ("transaction_id", "score")])
+                                                                                       if c not in ("transaction_id", "score")]).checkpoint()
     n = base.count()
     k = capacity_count(n, capacity)
-    ranked = global_rank(base, ["_neg", "transaction_id"], "_r")
+    ranked = global_rank(base, ["_neg", "transaction_id"], "_r", stored=True)
     return ranked.select(*[c for c in scored.columns], (F.col("_r") + 1).alias("rank"),
                          (F.col("_r") < k).alias("flagged"))
 

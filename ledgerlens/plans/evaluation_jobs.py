@@ -154,7 +154,7 @@ def drift_report(spark: SparkSession, root: str, train: float = 0.7, val: float
     """PSI of each model input and of the stacked score, training period against test period."""
     feats = inputs.stored_features(spark, root, carry=["timestamp"])
     n = feats.count()
-    ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r")
+    ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r", stored=True)
     scores = latest_scores(inputs.table(spark, root, "model_scores"), "stacked_v7").select("transaction_id", "score")
     rows = ranked.join(scores, "transaction_id", "left").checkpoint()
     cols = FEATURE_COLUMNS + ["score"]
@@ -169,9 +169,9 @@ def drift_report(spark: SparkSession, root: str, train: float = 0.7, val: float
 
 
 def _ranked_ledger(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    led = inputs.ledger(spark, root).select("transaction_id", "timestamp")
+    led = inputs.ledger(spark, root).select("transaction_id", "timestamp").checkpoint()
     n = led.count()
-    return global_rank(led, ["timestamp", "transaction_id"], "rank"), n
+    return global_rank(led, ["timestamp", "transaction_id"], "rank", stored=True), n
 
 
 def time_split(spark: SparkSession, root: str, train: float = 0.7, val: float = 0.15) -> DataFrame:

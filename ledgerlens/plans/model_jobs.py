@@ -45,7 +45,7 @@ def feature_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     path = _store_dir(spark, root, "ranked_features")
     if not stores.exists(spark, path):
         feats = inputs.stored_features(spark, root, carry=["timestamp", "customer_id", "is_anomalous"])
-        ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r").withColumn(
+        ranked = global_rank(feats, ["timestamp", "transaction_id"], "_r", stored=True).withColumn(
             "label", F.coalesce(F.col("is_anomalous"), F.lit(False))).drop("is_anomalous")
         ranked.write.mode("overwrite").parquet(path)
     df = spark.read.parquet(path)
