@@ -33,7 +33,10 @@ MODEL_COLUMNS = FEATURE_COLUMNS + ["if_anomaly_score"]
 TRAIN, VAL = 0.7, 0.15
 CAPACITY = 0.02
 # Model fits submitted at once from driver threads during cross-validation and tuning.
+# Each running fit caches its own binned copy of its training rows, so clusters size this
+# to executor memory with the session setting ``spark.ledgerlens.fitParallelism``.
 FIT_PARALLELISM = 8
+PARALLELISM_CONF = "spark.ledgerlens.fitParallelism"
 
 
 def _store_dir(spark: SparkSession, root: str, *parts: object) -> str:
@@ -237,6 +240,11 @@ def tree_shap(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation and tuning
 
+def fit_parallelism(spark: SparkSession) -> int:
+    """Concurrent model fits: the session's ``spark.ledgerlens.fitParallelism``, else FIT_PARALLELISM."""
+    return max(1, int(spark.conf.get(PARALLELISM_CONF, str(FIT_PARALLELISM))))
+
+
 def _concurrently(fn, items: list, parallelism: int) -> list:
     """``fn`` over ``items`` from a pool of driver threads, results in input order.
 
@@ -269,12 +277,13 @@ def _fold_ap(train: DataFrame, params: gbt.GbtParams, lo: int, hi: int, keep_sco
 
 
 def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int = 4,
-                   parallelism: int = FIT_PARALLELISM) -> tuple[list[tuple], DataFrame]:
+                   parallelism: int | None = None) -> tuple[list[tuple], DataFrame]:
     """Per fold (fold, n_train, n_test, AP) and the out-of-fold scores; folds are fitted concurrently.
 
     ``train`` carries the dense rank ``_r`` (0 .. n-1), so a fold's sizes are its rank bounds.
     """
     bounds = fold_bounds(n, folds)
+    parallelism = parallelism or fit_parallelism(train.sparkSession)
     results = _concurrently(lambda b: _fold_ap(train, params, b[1], b[2], True), bounds, parallelism)
     out = [(fold, lo, hi - lo, ap) for (fold, lo, hi), (ap, _) in zip(bounds, results)]
     oof = None
@@ -317,7 +326,7 @@ TRIAL_SCHEMA = "trial int, rounds int, learning_rate double, leaves int, depth i
 
 
 def tune(spark: SparkSession, root: str, n_trials: int = 30, folds: int = 4, rounds: tuple[int, int] = (100, 500),
-         seed: int = 42, parallelism: int = FIT_PARALLELISM) -> tuple[list[tuple], gbt.GbtParams]:
+         seed: int = 42, parallelism: int | None = None) -> tuple[list[tuple], gbt.GbtParams]:
     """Seeded search; every (trial, fold) fit runs concurrently. Trials are stored and reused by later jobs.
 
     Returns ``[(trial, params, mean_ap)]`` and the best parameters (highest mean AP, lowest trial on ties).
@@ -328,7 +337,8 @@ def tune(spark: SparkSession, root: str, n_trials: int = 30, folds: int = 4, rou
         train = train.select("_r", "transaction_id", "label", *MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         params = sample_params(n_trials, seed, rounds)
         tasks = [(i, lo, hi) for i in range(n_trials) for _, lo, hi in fold_bounds(n, folds)]
-        aps = _concurrently(lambda t: _fold_ap(train, params[t[0]], t[1], t[2], False)[0], tasks, parallelism)
+        aps = _concurrently(lambda t: _fold_ap(train, params[t[0]], t[1], t[2], False)[0], tasks,
+                            parallelism or fit_parallelism(spark))
         train.unpersist()
         mean = [float(np.mean([ap for (i, _, _), ap in zip(tasks, aps) if i == k])) for k in range(n_trials)]
         spark.createDataFrame([(k, p.rounds, p.learning_rate, p.leaves, p.depth, p.min_leaf_rows, mean[k])
