@@ -1,9 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) fitted and applied on Spark.
 
-Fitting: each tree draws ``min(psi, n)`` rows without replacement. The draw is
-the rows with the smallest hash of (row id, tree, seed); a cheap filter keeps only
-rows whose hash falls under a bound sized for about four times ``psi`` rows per
-tree, so no task ever sees more than a few thousand rows. Each tree is then grown
+Fitting: each tree draws ``min(psi, n)`` rows without replacement: the candidate
+rows of a tree with the smallest hashed keys (see ``draw_tree_samples``). A cheap
+filter keeps about four times ``psi`` candidates per tree, so no task ever sees
+more than a few thousand rows. Each tree is then grown
 by its own pandas task. The forest is a node table of at most
 ``trees * (2 * psi - 1)`` rows, which bounds what scoring broadcasts.
 
@@ -49,20 +49,44 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def draw_tree_samples(rows: DataFrame, id_col: str, n_trees: int, psi: int, seed: int) -> tuple[DataFrame, int]:
-    """(tree, row) pairs: for each tree the ``min(psi, n)`` rows with the smallest hash."""
+    """(tree, row) pairs: for each tree ``min(psi, n)`` rows drawn without replacement.
+
+    Every row gets a few candidate slots; a slot names a tree and a uniform key, both
+    hashed from (row id, slot, seed). A filter on the key keeps about four times ``psi``
+    candidates per tree, and each tree takes its ``psi`` candidates with the smallest
+    keys: a uniform sample without replacement that costs a few hashes per row however
+    many trees there are. A short tree (rare) doubles the bound and draws again. Small
+    tables make every row a candidate for every tree. The picked pairs (at most
+    ``n_trees * psi`` rows) are stored once, since the check and the fit both read them.
+    """
     n = rows.count()
     size = min(psi, n)
-    bound = 1.0 if n <= psi else min(1.0, 4.0 * psi / n + 64.0 / n)
+    if n <= 4 * psi:
+        slots, bound = n_trees, 1.0
+    else:
+        slots = max(1, math.ceil(4.0 * psi * n_trees / n))
+        bound = min(1.0, (4.0 * psi + 64.0) * n_trees / (n * slots))
     while True:
-        pairs = rows.select("*", F.explode(F.filter(
-            F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                        lambda t: F.struct(t.alias("tree"), _unit_hash(F.col(id_col), t, F.lit(seed)).alias("u"))),
-            lambda s: s["u"] < F.lit(bound))).alias("_s")).select("*", "_s.tree", "_s.u").drop("_s")
+        if slots == n_trees and bound >= 1.0:
+            pairs = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")) \
+                .withColumn("u", _unit_hash(F.col(id_col), F.col("tree"), F.lit(seed)))
+        else:
+            cand = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_slot")).select(
+                "*", F.pmod(F.xxhash64(F.col(id_col), F.col("_slot"), F.lit(seed), F.lit("tree")), F.lit(n_trees))
+                .cast("int").alias("tree"),
+                _unit_hash(F.col(id_col), F.col("_slot"), F.lit(seed)).alias("u")).where(F.col("u") < F.lit(bound))
+            # Two slots of one row may name the same tree: keep that row once, with its smaller key.
+            w_dup = Window.partitionBy("tree", id_col).orderBy("u")
+            pairs = cand.withColumn("_d", F.row_number().over(w_dup)).where(F.col("_d") == 1).drop("_d", "_slot")
         w = Window.partitionBy("tree").orderBy("u", id_col)
-        picked = pairs.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= size).drop("_k", "u")
+        picked = pairs.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= size).drop("_k", "u").checkpoint()
         counts = picked.groupBy("tree").count().collect()
-        if bound >= 1.0 or (len(counts) == n_trees and min(r["count"] for r in counts) == size):
+        if len(counts) == n_trees and min(r["count"] for r in counts) == size:
             return picked, size
+        if bound >= 1.0:
+            if slots >= n_trees:
+                return picked, size
+            slots = min(n_trees, slots * 2)
         bound = min(1.0, bound * 2)
 
 

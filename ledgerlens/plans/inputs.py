@@ -41,8 +41,14 @@ STORED_CARRY = ["timestamp", "customer_id", "is_anomalous"]
 
 
 def store_dir(spark: SparkSession, root: str, *parts: object) -> str:
-    """Folder under the shared checkpoint folder for a table derived from ``root``: same inputs, same folder."""
-    key = hashlib.sha1(json.dumps([os.path.abspath(root), *map(str, parts)]).encode()).hexdigest()[:16]
+    """Folder under the shared checkpoint folder for a table derived from ``root`` in this application.
+
+    The key holds the data folder, the application id and the parts, so jobs of one
+    session share what an earlier job stored, and a new session never reads tables
+    derived from data or code that may have changed since.
+    """
+    app = spark.sparkContext.applicationId
+    key = hashlib.sha1(json.dumps([os.path.abspath(root), app, *map(str, parts)]).encode()).hexdigest()[:16]
     return os.path.join(ensure_checkpoint_dir(spark), "models", key)
 
 

@@ -30,9 +30,9 @@ def scan_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The 18 features of every clean transaction, written partitioned by booking date and read back."""
+    """The 18 features of every clean transaction (computed once per session), written partitioned by booking date and read back."""
     path = scratch_path(spark, "feature_table")
-    stores.write_features(inputs.features(spark, root, carry=["timestamp"]), path)
+    stores.write_features(inputs.stored_features(spark, root, carry=["timestamp"]), path)
     return stores.read_features(spark, path)
 
 
