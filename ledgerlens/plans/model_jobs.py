@@ -293,10 +293,27 @@ def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int =
     return out, oof
 
 
+def stored_cross_validation(spark: SparkSession, root: str, params: gbt.GbtParams) -> tuple[list[tuple], DataFrame]:
+    """``cross_validate`` on the training split, stored once per session and parameter set.
+
+    Per-fold results and out-of-fold scores are written together, so fold scores,
+    out-of-fold predictions and the stacked model's thresholds share one set of fits.
+    """
+    path = _store_dir(spark, root, "cross_validation", params)
+    folds_path, oof_path = os.path.join(path, "folds"), os.path.join(path, "oof")
+    if not stores.exists(spark, folds_path):
+        train, n = _train_rows(spark, root)
+        per, oof = cross_validate(train, n, params)
+        oof.write.mode("overwrite").parquet(oof_path)
+        spark.createDataFrame(per, "fold int, n_train long, n_test long, average_precision double") \
+            .write.mode("overwrite").parquet(folds_path)
+    per = [tuple(r) for r in spark.read.parquet(folds_path).orderBy("fold").collect()]
+    return per, spark.read.parquet(oof_path)
+
+
 def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams()) -> DataFrame:
     """Average precision per expanding fold inside the training split, plus the mean and deviation (fold -1)."""
-    train, n = _train_rows(spark, root)
-    per, _ = cross_validate(train, n, params)
+    per, _ = stored_cross_validation(spark, root, params)
     aps = np.array([p[3] for p in per])
     rows = [(f, int(a), int(b), ap, None) for f, a, b, ap in per]
     rows.append((-1, None, None, float(aps.mean()), float(aps.std())))
@@ -305,8 +322,7 @@ def cv_score(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtPara
 
 def oof_predictions(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams()) -> DataFrame:
     """Scores of each fold's test block from the model trained on that fold's earlier rows."""
-    train, n = _train_rows(spark, root)
-    _, oof = cross_validate(train, n, params)
+    _, oof = stored_cross_validation(spark, root, params)
     return oof.select("transaction_id", "fold", "anomaly_probability")
 
 
@@ -393,7 +409,7 @@ def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 30, roun
     rows, n = stacked_rows(spark, root)
     trials, best = tune(spark, root, n_trials, rounds=rounds)
     train, n_train = _train_rows(spark, root)
-    _, oof = cross_validate(train, n_train, best)
+    _, oof = stored_cross_validation(spark, root, best)
     oof_scored = oof.select("transaction_id", F.col("anomaly_probability").alias("score"), "label")
     grid = [("candidate", float(t)) for t in exact_quantiles(oof_scored.withColumn("_all", F.lit(1)), ["_all"], "score",
                                                             ev.grid_levels()).select("quantile").distinct().toPandas()["quantile"]]
