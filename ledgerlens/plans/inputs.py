@@ -22,8 +22,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Clean ledger rows (copies collapsed, conflicting ids dropped)."""
-    return clean_ledger(table(spark, root, "bank_txns"))
+    """Clean ledger rows (copies collapsed, conflicting ids dropped), cleaned once per session.
+
+    Cleaning is a shuffle of the whole ledger on ``transaction_id``; the result is stored,
+    and later jobs read the stored table with their filters and columns pushed into the scan.
+    """
+    path = store_dir(spark, root, "clean_ledger")
+    if not stores.exists(spark, path):
+        clean_ledger(table(spark, root, "bank_txns")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def customers(spark: SparkSession, root: str) -> DataFrame:
