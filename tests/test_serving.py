@@ -180,3 +180,35 @@ def test_stream_equals_batch_across_micro_batches_and_restart(spark):
     ok = s[~s["late"]].join(batch, rsuffix="_b")
     for c in ("velocity_count_24h", "personal_amount_zscore", "is_new_counterparty"):
         assert np.allclose(ok[c].astype(float), ok[c + "_b"].astype(float), atol=1e-6)
+
+
+def test_earlier_arrival_totals_match_brute_force():
+    from ledgerlens.operators.features import MICROS, WINDOWS
+    from ledgerlens.operators.incremental import _earlier_arrivals
+
+    # Made-up arrivals of one customer: tied and out-of-order times, null and repeated counterparties.
+    rng = np.random.default_rng(3)
+    m = 60
+    t = (rng.integers(0, 40, size=m) * 1800 * MICROS).astype(np.int64)
+    pdf = pd.DataFrame({
+        "source_txn_id": [f"S{i:03d}" for i in range(m)], "received_at": np.arange(m), "arrival_id": np.arange(m),
+        "_t": t, "amount": rng.choice([100.0, 250.5, 500.0, 9999.99], size=m), "_hr": (t // (3600 * MICROS)) % 24,
+        "channel": rng.choice(["online", "card", "wire"], size=m),
+        "counterparty_id": [None if x == 0 else f"K{x}" for x in rng.integers(0, 4, size=m)],
+    }).sample(frac=1.0, random_state=1)
+    got = _earlier_arrivals(pdf).set_index("source_txn_id")
+    rows = pdf.sort_values("arrival_id").to_dict("records")
+    for i, r in enumerate(rows):
+        le = [e for e in rows[:i] if e["_t"] <= r["_t"]]
+        g = got.loc[r["source_txn_id"]]
+        assert g["d_cnt"] == len(le)
+        assert g["d_amt"] == pytest.approx(sum(e["amount"] for e in le))
+        assert g["d_a2"] == pytest.approx(sum(e["amount"] ** 2 for e in le))
+        assert g["d_h2"] == pytest.approx(sum(e["_hr"] ** 2 for e in le))
+        for k, (_, secs) in enumerate(WINDOWS):
+            w = [e for e in le if e["_t"] > r["_t"] - secs * MICROS]
+            assert g[f"d_cnt{k}"] == len(w)
+            assert g[f"d_rnd{k}"] == sum(e["amount"] % 100 == 0 for e in w)
+        last = max(((e["_t"], j) for j, e in enumerate(rows[:i]) if e["_t"] <= r["_t"]), default=None)
+        assert (g["d_last_ch"] is None) if last is None else g["d_last_ch"] == rows[last[1]]["channel"]
+        assert bool(g["d_cp_seen"]) == any(e["counterparty_id"] == r["counterparty_id"] for e in le)
