@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,17 +67,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Pandas steps pickle references to this package's functions, so executors must be
-    able to import it. The package is zipped into the shared checkpoint folder and
-    added with ``addPyFile``, which distributes it to every executor.
+    able to import it. ``addPyFile`` takes the zip from the driver's own disk and serves
+    it to every executor, so the checkpoint folder may be in any store that Spark reads.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles") + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-py-"), "ledgerlens.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
