@@ -82,7 +82,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     wanted = ranges * SAMPLE_PER_RANGE
     ids = sorted({r[0] - low for r in docs.select(id_col).where(F.col(id_col).isNotNull())
                   .sample(min(1.0, wanted / max(n, 1)), seed=11).collect()})
-    cuts = sorted({ids[i * len(ids) // ranges] for i in range(1, ranges)} - {high - low}) if ids else []
+    cuts = sorted({ids[i * len(ids) // ranges] for i in range(1, ranges) if ids} - {high - low}) or [high - low + 2]  # no id is that large
     position = (F.coalesce(F.col(id_col), F.lit(low)) - low).cast("double")
     cut = Bucketizer(splitsArray=[[-float("inf"), *map(float, cuts), float("inf")]] * 2, inputCols=["_before", "_at"], outputCols=["_own", "_above"])
     placed = cut.transform(docs.select(id_col, text_col, position.alias("_at"), (position - 1).alias("_before")))

@@ -19,6 +19,8 @@ from ledgerlens.llm.shingles import mix, shingle_set
 PERCENT = 75
 #: Sets up to this size index single shingles; the next bands reach to 2, 4, 8, ... times as many.
 SMALL = 32
+#: Parts of the universe in which sets are counted, to rule pairs out before their texts are fetched.
+COUNTED = 128
 
 
 def segments(largest: int) -> int:
@@ -52,6 +54,20 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return common > 0 and 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
+def counts(shingles: np.ndarray) -> bytes:
+    """Number of shingles in each counted part, up to 255."""
+    return np.minimum(np.bincount((shingles % np.uint64(COUNTED)).astype(np.int64), minlength=COUNTED), 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(left: list[bytes], right: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Which pairs can still be similar; ``sizes`` has both sets' sizes together.
+
+    Sets differ in at least as many shingles as their counts do, and similar ones in at most a seventh of ``sizes``.
+    """
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, COUNTED).astype(np.int16) for x in (left, right))
+    return np.abs(a - b).sum(1) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+
+
 def components(nodes_and_links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id, from links (``a``, ``b``): columns ``node`` and ``component``.
 
@@ -87,12 +103,19 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def describe():
         def step(batch):
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]}
+            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                    "counts": list(map(counts, sets))}
         return step
 
     def index():
         return lambda batch: {"id": batch.column(0), "keys": [signature(shingle_set(t)).view(np.int64) if t else [] for t in batch.column(1).to_pylist()]}
 
+    def rule_out():
+        def step(batch):
+            possible = may_be_similar(batch.column(3).to_pylist(), batch.column(4).to_pylist(), batch.column(2).to_numpy())
+            return {"a": batch.column(0), "b": batch.column(1), "possible": possible}
+        return step
+
     def compare():
         def step(batch):
             a, b, left, right = (c.to_pylist() for c in batch.columns)
@@ -100,21 +123,30 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             return {"a": a, "b": b, "linked": [similar(sets[x], sets[y]) for x, y in zip(left, right)]}
         return step
 
-    known = stored(map_batches(texts, f"id {kind}, n long, whole long", describe), "sets")
+    known = stored(map_batches(texts, f"id {kind}, n long, whole long, counts binary", describe), "sets")
     keys = map_batches(texts.where("id is not null"), f"id {kind}, keys array<long>", index).select("id", F.explode("keys").alias("key"))
     order = Window.partitionBy("key").orderBy("id")
     met = (keys.select("id", F.first("id").over(order).alias("_first"), F.lag("id").over(order).alias("_last"))
            .where("_last is not null").select(F.col("id").alias("a"), "_first", "_last").distinct()
            .select("a", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("b")).where("a != b").distinct())
-    sizes = known.where("n > 0").distinct()
+    sizes, parts = known.where("n > 0").select("id", "n", "whole").distinct(), known.select("id", "counts").distinct()
     pairs = stored(met.join(sizes.toDF("a", "n_a", "whole_a"), "a").join(sizes.toDF("b", "n_b", "whole_b"), "b")
                    .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-                   .select("a", "b", (F.col("whole_a") == F.col("whole_b")).alias("same")), "pairs")
-    open_pairs = pairs.where("not same").select("a", "b")
+                   .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), (F.col("whole_a") == F.col("whole_b")).alias("same")), "pairs")
+    counted = (pairs.where("not same").join(parts.toDF("a", "left"), "a").join(parts.toDF("b", "right"), "b").select("a", "b", "n", "left", "right"))
+    open_pairs = stored(map_batches(counted, f"a {kind}, b {kind}, possible boolean", rule_out).where("possible").select("a", "b").distinct(), "possible")
     wanted = stored(texts.join(open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "texts")
-    compared = map_batches(open_pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b").select("a", "b", "left", "right"),
-                           f"a {kind}, b {kind}, linked boolean", compare)
-    found = components(pairs.where("same").select("a", "b").union(compared.where("linked").select("a", "b")))
+
+    def linked(some: DataFrame) -> DataFrame:
+        both = some.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        return map_batches(both, f"a {kind}, b {kind}, linked boolean", compare).where("linked").select("a", "b")
+
+    # Most documents of a group are near its first one. Other pairs matter only where they would join two groups.
+    first = open_pairs.groupBy("a").agg(F.min("b").alias("b"))
+    found = components(pairs.where("same").select("a", "b").union(linked(first)))
+    between = (open_pairs.join(first, ["a", "b"], "left_anti").join(found.toDF("a", "group_a"), "a", "left").join(found.toDF("b", "group_b"), "b", "left")
+               .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    found = components(found.toDF("a", "b").union(linked(between)))
     return known.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 

@@ -69,10 +69,11 @@ def chain(odds: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class ToxicityModel:
-    """Weights (log odds) by feature, and the weights of changes between clean and toxic words."""
+    """Weights (log odds) by feature, weights of changes between clean and toxic words, and the log odds that count as even."""
 
     weights: dict[int, float]
     change: np.ndarray
+    even: float = 0.0
 
     def word_weight(self, word: str) -> float:
         return sum(self.weights.get(f, 0.0) for f in dict.fromkeys(features(word)))
@@ -137,7 +138,20 @@ def fit_model(texts: list[str], labels: list[int]) -> ToxicityModel:
         slope = expected - pairs + 1e-2 * change
         change_squares += slope**2
         change -= 0.1 * slope / np.sqrt(change_squares)
-    return ToxicityModel(dict(zip(names.tolist(), weights.tolist())), np.exp(change))
+    model = ToxicityModel(dict(zip(names.tolist(), weights.tolist())), np.exp(change))
+    tagger = Tagger(model)
+    highest = np.array([m.max(initial=1e-9) for i in range(0, len(texts), 100) for m in tagger.marginals(texts[i:i + 100])])
+    model.even = even_odds(np.log(highest / (1 - highest + 1e-9)), known)
+    return model
+
+
+def even_odds(odds: np.ndarray, labels: np.ndarray) -> float:
+    """The log odds that part toxic from clean documents with the fewest mistakes, in the middle of the widest such gap."""
+    order = np.argsort(odds, kind="stable")
+    odds, labels = odds[order], labels[order]
+    mistakes = np.cumsum(labels)[:-1] + np.cumsum(~labels[::-1])[::-1][1:]
+    gaps = np.where(mistakes == mistakes.min(), np.diff(odds), -1.0) if len(mistakes) else np.zeros(0)
+    return float(np.clip((odds[gaps.argmax()] + odds[gaps.argmax() + 1]) / 2, -2, 3)) if len(gaps) else 0.0
 
 
 class Tagger:
@@ -165,6 +179,7 @@ class Tagger:
         line[MARGIN:MARGIN + len(weights)] = weights
         windows = np.lib.stride_tricks.sliding_window_view(np.exp(np.clip(line, -30, 30)), TAG_WINDOW + 2 * MARGIN)[::TAG_WINDOW]
         toxic = chain(windows, self.model.change)[0][:, MARGIN:-MARGIN].ravel()
+        toxic = toxic / (toxic + (1 - toxic) * np.exp(self.model.even))
         ends = np.cumsum(lengths)
         return [toxic[end - n:end - 1] for end, n in zip(ends, lengths)]
 
@@ -201,11 +216,11 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list
 def share_model(spark: SparkSession, model: ToxicityModel) -> Callable[[], Tagger]:
     """Send the model to all executors, once. Its size is bounded by the training sample, not by the corpus."""
     names, weights = np.array(list(model.weights), dtype=np.int64), np.array(list(model.weights.values()), dtype=np.float32)
-    shared = spark.sparkContext.broadcast((names, weights, model.change))
+    shared = spark.sparkContext.broadcast((names, weights, model.change, model.even))
 
     def tagger() -> Tagger:
-        names, weights, change = shared.value
-        return Tagger(ToxicityModel(dict(zip(names.tolist(), weights.tolist())), change))
+        names, weights, change, even = shared.value
+        return Tagger(ToxicityModel(dict(zip(names.tolist(), weights.tolist())), change, even))
 
     return tagger
 
