@@ -70,7 +70,7 @@ def capacity_for_recall(scored: DataFrame, group_cols: list[str], target_recall:
     cum = grouped_running_sums(rows, group_cols, ["_neg", "transaction_id"], ["_n", "_p"])
     totals = rows.groupBy(*group_cols).agg(F.sum("_n").alias("n"), F.sum("_p").alias("_pos"))
     reach = cum.join(totals, group_cols).where(
-        (F.col("_pos") > 0) & (F.col("_p_cum") >= F.lit(target_recall) * F.col("_pos")))
+        (F.col("_pos") > 0) & (F.col("_p_cum") / F.col("_pos") >= target_recall))
     k = reach.groupBy(*group_cols).agg(F.min("_n_cum").alias("_k"))
     out = totals.join(k, group_cols, "left")
     cap = (F.when(F.col("_pos") == 0, F.lit(0.0)).when(F.col("_k").isNull(), F.lit(1.0))

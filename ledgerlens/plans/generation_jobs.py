@@ -44,6 +44,12 @@ def flagged_test_rows(spark: SparkSession, root: str) -> DataFrame:
     return score_with_bundle(test, load_bundle(spark, bundle_path(spark, root))).where("is_flagged")
 
 
+def flagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All rows flagged by the stored bundle, with the 19 model inputs."""
+    rows, _ = feature_rows(spark, root)
+    return score_with_bundle(rows.select("transaction_id", *FEATURE_COLUMNS), load_bundle(spark, bundle_path(spark, root))).where("is_flagged")
+
+
 def prompts_for(spark: SparkSession, root: str, flagged: DataFrame) -> DataFrame:
     """Prompt text per flagged transaction: raw fields, customer, model inputs, contributions and base value."""
     trees, weights = gbt.load_trees(gbt_model(spark, root), _store_dir(spark, root, "gbt_nodes"))
@@ -66,8 +72,8 @@ def prompts_for(spark: SparkSession, root: str, flagged: DataFrame) -> DataFrame
 
 
 def build_prompts(spark: SparkSession, root: str) -> DataFrame:
-    """The generator prompt of every flagged test transaction."""
-    return prompts_for(spark, root, flagged_test_rows(spark, root)).select("transaction_id", "prompt")
+    """The generator prompt of every flagged transaction."""
+    return prompts_for(spark, root, flagged_rows(spark, root)).select("transaction_id", "prompt")
 
 
 class RecordedReplies:

@@ -14,7 +14,7 @@ from ledgerlens.plans import inputs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import stores
 from ledgerlens.sources.clean import first_customer_records, model_rows
-from ledgerlens.sources.tables import SCHEMAS, read_raw, require_schema
+from ledgerlens.sources.tables import SCHEMAS, check_schema, read_raw, require_schema
 from ledgerlens.functions.stats import two_proportion_z
 
 
@@ -25,7 +25,7 @@ def scan_transactions(spark: SparkSession, root: str) -> DataFrame:
         df = require_schema(read_raw(spark, root, name), name)
         rows.append(df.select(*SCHEMAS[name].fieldNames()).agg(F.count(F.lit(1)).alias("n_rows"))
                     .select(F.lit(name).alias("table"), "n_rows", F.lit(len(df.columns)).alias("n_columns"),
-                            F.lit(True).alias("schema_ok")))
+                            F.lit(check_schema(df, name)).alias("schema_ok")))
     return rows[0].unionByName(rows[1])
 
 

@@ -216,12 +216,15 @@ def batch_score_flagged(spark: SparkSession, root: str, out: str | None = None)
     rows, n = feature_rows(spark, root)
     test_ids = rows.where(split_col(n, TRAIN, VAL) == "test").select("transaction_id", *FEATURE_COLUMNS)
     scored = score_with_bundle(test_ids, load_bundle(spark, bundle_path(spark, root))).where("is_flagged").select(
-        "transaction_id", F.to_json(F.struct(*FEATURE_COLUMNS)).alias("features"), "anomaly_probability", "is_flagged")
+        "transaction_id", F.to_json(F.struct(*FEATURE_COLUMNS), {"ignoreNullFields": "false"}).alias("features"), "anomaly_probability", "is_flagged")
     led = inputs.ledger(spark, root)
     out_rows = scored.join(led, "transaction_id").select(*led.columns, "features", "anomaly_probability", "is_flagged")
     target = out or _store_dir(spark, root, "export")
     out_rows.write.mode("overwrite").parquet(os.path.join(target, "flagged"))
-    inputs.customers(spark, root).select("customer_id", "segment", "home_country", "declared_risk_rating", "peer_group") \
+    # Every customer once; of differing records the first in the order of these columns.
+    served = ["segment", "home_country", "declared_risk_rating", "peer_group"]
+    inputs.table(spark, root, "customer_profiles").groupBy("customer_id").agg(F.min(F.struct(*served)).alias("_first")) \
+        .select("customer_id", *[F.col(f"_first.{c}").alias(c) for c in served]) \
         .write.mode("overwrite").parquet(os.path.join(target, "customers"))
     return spark.read.parquet(os.path.join(target, "flagged"))
 

@@ -27,15 +27,15 @@ def test_erfc_matches_math(spark):
 
 
 def test_wilson_and_ztest_known_values(spark):
-    df = spark.createDataFrame([(30, 100, 500, 1000, 100, 1000), (0, 0, 100, 1000, 102, 1000)],
+    df = spark.createDataFrame([(12, 80, 90, 300, 45, 250), (0, 0, 40, 500, 42, 500)],
                                "c long, n long, c1 long, n1 long, c2 long, n2 long")
     low, high = wilson_bounds(F.col("c"), F.col("n"))
     z, p = two_proportion_z(F.col("c1"), F.col("n1"), F.col("c2"), F.col("n2"))
     r = df.select(low.alias("lo"), high.alias("hi"), z.alias("z"), p.alias("p")).collect()
-    assert r[0]["lo"] == pytest.approx(0.218949, abs=1e-6) and r[0]["hi"] == pytest.approx(0.395849, abs=1e-6)
+    assert r[0]["lo"] == pytest.approx(0.087940, abs=1e-6) and r[0]["hi"] == pytest.approx(0.244132, abs=1e-6)
     assert r[1]["lo"] == 0.0 and r[1]["hi"] == 0.0
-    assert r[0]["z"] == pytest.approx(19.518001, abs=1e-5) and r[0]["p"] < 0.001
-    assert r[1]["p"] == pytest.approx(0.882016, abs=1e-6)
+    assert r[0]["z"] == pytest.approx(3.256134, abs=1e-5) and r[0]["p"] == pytest.approx(0.001129, abs=1e-6)
+    assert r[1]["p"] == pytest.approx(0.817691, abs=1e-6)
 
 
 def test_zero_pooled_variance_gives_null(spark):
@@ -46,21 +46,21 @@ def test_zero_pooled_variance_gives_null(spark):
 
 
 def test_capacity_metrics_and_average_precision(spark):
-    df = scored(spark, [.9, .8, .1, .2, .3], [0, 0, 0, 0, 1])
-    m = ev.metrics_at_capacity(df, 0.4).first()
-    assert (m["n_flagged"], m["tp"], m["precision"], m["recall"]) == (2, 0, 0.0, 0.0)
-    assert m["average_precision"] == pytest.approx(1 / 3)
+    df = scored(spark, [.95, .6, .4, .35, .3, .12], [0, 1, 0, 0, 1, 0])
+    m = ev.metrics_at_capacity(df, 0.5).first()
+    assert (m["n_flagged"], m["tp"], m["precision"], m["recall"]) == (3, 1, pytest.approx(1 / 3), 0.5)
+    assert m["average_precision"] == pytest.approx((1 / 2 + 2 / 5) / 2)
 
 
 def test_rates_at_threshold(spark):
-    r = ev.rates_at_threshold(scored(spark, [.9, .8, .7, .2, .1], [1, 1, 0, 0, 0]), 0.5).first()
-    assert (r["n_flagged"], r["tp"], r["fp"], r["recall"]) == (3, 2, 1, 1.0)
+    r = ev.rates_at_threshold(scored(spark, [.72, .66, .5, .45, .21, .15], [1, 0, 1, 1, 0, 0]), 0.5).first()
+    assert (r["n_flagged"], r["tp"], r["fp"], r["recall"]) == (3, 2, 1, pytest.approx(2 / 3))
 
 
 def test_capacity_for_recall(spark):
-    df = scored(spark, list(range(10, 0, -1)), [1] * 5 + [0] * 5).withColumn("_g", F.lit(1))
-    assert ev.capacity_for_recall(df, ["_g"], 0.6).first()["capacity"] == pytest.approx(0.3)
-    assert ev.capacity_for_recall(df, ["_g"], 1.0).first()["capacity"] == pytest.approx(0.5)
+    df = scored(spark, list(range(40, 0, -1)), [1] * 25 + [0] * 15).withColumn("_g", F.lit(1))
+    assert ev.capacity_for_recall(df, ["_g"], 7 / 25).first()["capacity"] == pytest.approx(7 / 40)
+    assert ev.capacity_for_recall(df, ["_g"], 1.0).first()["capacity"] == pytest.approx(25 / 40)
     none = scored(spark, [.5, .4], [0, 0]).withColumn("_g", F.lit(1))
     assert ev.capacity_for_recall(none, ["_g"], 0.8).first()["capacity"] == 0.0
 

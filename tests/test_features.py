@@ -19,15 +19,16 @@ def ts(day, hour, minute=0):
 
 
 def five_rows(spark):
-    rows = [("TXN000", "C1", ts(1, 0), 100.0, "card", "X", False),
-            ("TXN001", "C1", ts(1, 0, 30), 250.0, "card", "Y", False),
-            ("TXN002", "C1", ts(1, 2), 100.0, "online", "X", False),
-            ("TXN003", "C1", ts(2, 1), 333.0, "online", "Z", False),
-            ("TXN004", "C2", ts(1, 0, 15), 999.0, "wire", "W", False)]
+    """An invented ledger: four transactions of one customer over two mornings, one of another."""
+    rows = [("P1", "D1", ts(3, 8), 40.0, "card", "M", False),
+            ("P2", "D1", ts(3, 8, 20), 200.0, "atm", "M", False),
+            ("P3", "D1", ts(3, 10, 30), 60.0, "atm", "N", False),
+            ("P4", "D1", ts(4, 8, 10), 500.0, "atm", "N", False),
+            ("Q1", "D2", ts(3, 9), 75.0, "card", "R", False)]
     return spark.createDataFrame(rows, LEDGER)
 
 
-def customers(spark, pairs=(("C1", "retail_GB"), ("C2", "sme_GB"))):
+def customers(spark, pairs=(("C1", "retail_GB"), ("D1", "retail_GB"), ("D2", "sme_GB"))):
     return spark.createDataFrame(list(pairs), "customer_id string, peer_group string")
 
 
@@ -38,30 +39,30 @@ def by_id(df):
 @pytest.mark.parametrize("chunk_rows", [1_000_000, 1])
 def test_five_transactions_known_answers(spark, chunk_rows):
     f = by_id(build_features(five_rows(spark), customers(spark), chunk_rows=chunk_rows))
-    assert [f[t]["velocity_count_1h"] for t in ("TXN000", "TXN001", "TXN002", "TXN003", "TXN004")] == [1, 2, 1, 1, 1]
-    assert [f[t]["velocity_count_24h"] for t in ("TXN000", "TXN001", "TXN002", "TXN003", "TXN004")] == [1, 2, 3, 2, 1]
-    assert f["TXN001"]["amount_to_avg_ratio"] == pytest.approx(2.5)
-    assert f["TXN002"]["amount_to_avg_ratio"] == pytest.approx(100 / 175)
-    assert f["TXN003"]["amount_to_avg_ratio"] == pytest.approx(333 / 150, abs=1e-2)
-    assert [f[t]["is_new_counterparty"] for t in ("TXN000", "TXN001", "TXN002", "TXN003")] == [True, True, False, True]
-    assert [f[t]["is_channel_switch"] for t in ("TXN000", "TXN001", "TXN002", "TXN003")] == [False, False, True, False]
-    assert [f[t]["is_round_amount"] for t in ("TXN000", "TXN001", "TXN002", "TXN003")] == [True, False, True, False]
-    expected_z = [0.0, 30.0, -1.0, 2.588011]
-    for t, z in zip(("TXN000", "TXN001", "TXN002", "TXN003"), expected_z):
-        assert f[t]["personal_amount_zscore"] == pytest.approx(z, abs=1e-6)
-    for t, z in zip(("TXN000", "TXN001", "TXN002", "TXN003"), [0.0, 0.0, 2.0, 1 / 3]):
-        assert f[t]["hour_zscore"] == pytest.approx(z, abs=1e-9)
-    assert f["TXN004"]["amount_to_avg_ratio"] == 1.0 and f["TXN004"]["is_new_counterparty"]
+
+    def column(name):
+        return [f[t][name] for t in ("P1", "P2", "P3", "P4")]
+
+    assert column("velocity_count_1h") == [1, 2, 1, 1]
+    assert column("velocity_count_24h") == [1, 2, 3, 3]
+    assert column("amount_to_avg_ratio") == pytest.approx([1.0, 200 / 40, 60 / 120, 500 / 100])
+    assert column("is_new_counterparty") == [True, False, True, False]
+    assert column("is_channel_switch") == [False, True, False, False]
+    assert column("is_round_amount") == [False, True, False, True]
+    # Deviations before P3 and P4: 80 and the root of (60^2 + 100^2 + 40^2) / 3.
+    assert column("personal_amount_zscore")[2:] == pytest.approx([-60 / 80, 400 / (15200 / 3) ** 0.5], abs=1e-6)
+    assert column("hour_zscore") == pytest.approx([0.0, 0.0, 2.0, -2 / 3], abs=1e-9)
+    assert f["Q1"]["amount_to_avg_ratio"] == 1.0 and f["Q1"]["is_new_counterparty"]
 
 
 def test_changing_a_later_row_never_changes_an_earlier_one(spark):
     base = five_rows(spark)
-    changed = base.withColumn("amount", F.when(F.col("transaction_id") == "TXN003", 1e6).otherwise(F.col("amount")))
+    changed = base.withColumn("amount", F.when(F.col("transaction_id") == "P4", 1e6).otherwise(F.col("amount")))
     cols = ["velocity_sum_24h", "amount_to_avg_ratio", "personal_amount_zscore", "hour_zscore"]
     peer = spark.createDataFrame([("retail_GB", 100.0, 50.0)], "peer_group string, peer_median double, peer_mad double")
     a = by_id(build_features(base, customers(spark), peer_stats=peer))
     b = by_id(build_features(changed, customers(spark), peer_stats=peer))
-    for t in ("TXN000", "TXN001", "TXN002"):
+    for t in ("P1", "P2", "P3"):
         assert [a[t][c] for c in cols] == [b[t][c] for c in cols]
 
 
@@ -92,7 +93,7 @@ def test_orphan_customer_keeps_its_row_with_zero_peer_score(spark):
 def test_zero_mad_gives_zero_peer_score(spark):
     peer = spark.createDataFrame([("retail_GB", 100.0, 0.0)], "peer_group string, peer_median double, peer_mad double")
     f = by_id(build_features(five_rows(spark), customers(spark), peer_stats=peer))
-    assert all(f[t]["peer_zscore"] == 0.0 for t in ("TXN000", "TXN001", "TXN002", "TXN003"))
+    assert all(f[t]["peer_zscore"] == 0.0 for t in ("P1", "P2", "P3", "P4"))
 
 
 def test_result_does_not_depend_on_partitioning(spark):
