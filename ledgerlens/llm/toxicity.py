@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import map_batches, read_table, text_or_empty
 
 #: The field is fitted on at most so many clean and toxic labelled documents; everything else reads all rows.
-MOST_CLEAN, MOST_TOXIC = 3000, 800
+MOST_CLEAN, MOST_TOXIC = 2000, 600
 STEMS = (3, 4, 5, 6)
 #: Gradient steps, and words per training window and per window that is tagged at once.
 STEPS, TRAIN_WINDOW, TAG_WINDOW = 25, 24, 128
@@ -62,9 +62,12 @@ def chain(odds: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         share = behind[t - 1] = after_toxic / (after_toxic + after_clean)
     both = ahead * behind
     marginal = both / (both + (1 - ahead) * (1 - behind))
-    before, after = np.stack([1 - ahead[:-1], ahead[:-1]]), np.stack([1 - behind[1:], behind[1:] * odds.T[1:]])
-    joint = before[:, None] * change[:, :, None, None] * after[None]
-    return marginal.T, (joint / joint.sum((0, 1))).sum((2, 3))
+    expected = np.zeros((2, 2))
+    for t in range(1, n):
+        before, after = np.stack([1 - ahead[t - 1], ahead[t - 1]]), np.stack([1 - behind[t], behind[t] * odds[:, t]])
+        joint = before[:, None] * change[:, :, None] * after[None]
+        expected += (joint / joint.sum((0, 1))).sum(2)
+    return marginal.T, expected
 
 
 @dataclass
@@ -81,8 +84,10 @@ class ToxicityModel:
 
 def _distinct(groups: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
     """For each feature, the number of different groups of the words that have it."""
-    pairs = np.unique((groups[:, None] * size + table).ravel())
-    return np.bincount(pairs % size, minlength=size)
+    total = np.zeros(size, dtype=np.int64)
+    for column in table.T:  # no feature stands in two columns, but for the constant
+        total += np.bincount(np.unique(groups * size + column) % size, minlength=size)
+    return total
 
 
 def toxic_words(words: np.ndarray, docs: np.ndarray, labels: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
@@ -114,7 +119,7 @@ def fit_model(texts: list[str], labels: list[int]) -> ToxicityModel:
     if not len(docs) or not known[docs].any():
         return ToxicityModel({features("")[0]: CERTAINLY_CLEAN}, np.exp(change))
     words = np.concatenate([np.array(t, dtype=np.int64) for t in tokens])
-    names, table = np.unique(np.array([features(w) for w in numbers]), return_inverse=True)
+    names, table = np.unique(np.fromiter((f for w in numbers for f in features(w)), dtype=np.uint32), return_inverse=True)
     table = table.reshape(len(numbers), -1)
     toxic = toxic_words(words, docs, known, table, len(names))
     truth = toxic[words] & known[docs]
