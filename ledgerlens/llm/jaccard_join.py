@@ -1,52 +1,42 @@
 """Near copies: documents whose shingle sets have a Jaccard similarity of at least 0.75, and their groups.
 
-Sets are only compared within a band of sizes. Each band divides the universe of shingles into more segments
-than two similar sets can have differences, so at least one segment is the same in both. Equal segments
-meet in a shuffle. Sets that are small enough index each shingle by itself, which is cheaper there than
-segments and their one-deletion neighbours. Documents that meet are compared exactly, each with the first
-document and the one before it in the shared segment, so the work grows with the rows, not with the square of a group.
+All sets list their shingles in one order, rare ones first. Two similar sets always share a shingle among the
+first quarter of both lists, so only those are indexed, and common shingles are seldom among them. Equal sets are
+indexed once. Each set is first compared with two others of the lists it is in, which finds most of every group;
+then all pairs that share an indexed shingle and aren't in one group yet are compared exactly. No pair that could
+join two groups is left out, and a large group isn't compared with itself pair by pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import map_batches, read_table, stored, text_or_empty
 from ledgerlens.llm.shingles import mix, shingle_set
 
 PERCENT = 75
-#: Sets up to this size index single shingles; the next bands reach to 2, 4, 8, ... times as many.
-SMALL = 32
+#: Shingles that are counted to tell common ones from rare ones, and common ones that are remembered, at most about.
+#: They decide how long the compared lists are, not which pairs are found.
+SAMPLED, COMMON = 4_000_000, 200_000
+#: Members of a group that share a shingle are dealt to so many blocks.
+BLOCKS = 64
 #: Parts of the universe in which sets are counted, to rule pairs out before their texts are fetched.
 COUNTED = 128
 
 
-def segments(largest: int) -> int:
-    """Segments for a band of sets up to ``largest``: more than similar sets can have differences, and spare ones for empty segments."""
-    differences = 2 * largest * (100 - PERCENT) // (100 + PERCENT)
-    return differences + differences // 10 + 3
-
-
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Keys under which a set is indexed; two similar sets share at least one."""
-    n, keys = len(shingles), []
-    if n * PERCENT <= SMALL * 100:
-        keys.append(shingles)
-    largest = SMALL
-    while n > largest:
-        largest *= 2
-    # A partner may be in the next band, and then both are indexed there.
-    for top in (largest, 2 * largest):
-        if top > SMALL and (top == largest or n * 100 > largest * PERCENT):
-            m = segments(top)
-            place = (shingles % np.uint64(m)).astype(np.int64)
-            total = np.zeros(m, dtype=np.uint64)
-            np.add.at(total, place, mix(shingles + np.uint64(top)))
-            filled = np.flatnonzero(np.bincount(place, minlength=m))
-            keys.append(mix(total[filled] + filled.astype(np.uint64)))
-    return np.concatenate(keys)
+def signature(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Shingles under which a set is indexed, in the order of all sets; two similar sets share at least one.
+
+    ``common``: frequent shingles, ascending, and how often each was seen. They come last.
+    """
+    seen = np.zeros(len(shingles), dtype=np.int64)
+    if common and len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
+        seen = np.where(common[0][at] == shingles, common[1][at], 0)
+    shared = (len(shingles) * PERCENT + 99) // 100  # at least, with any similar set
+    return shingles[np.argsort(seen, kind="stable")[:len(shingles) - shared + 1]]
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -54,6 +44,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return common > 0 and 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
+def whole(shingles: np.ndarray) -> int:
+    """Hash of the set."""
+    return int(mix(shingles).sum(dtype=np.uint64).view(np.int64))
+
+
 def counts(shingles: np.ndarray) -> bytes:
     """Number of shingles in each counted part, up to 255."""
     return np.minimum(np.bincount((shingles % np.uint64(COUNTED)).astype(np.int64), minlength=COUNTED), 255).astype(np.uint8).tobytes()
@@ -68,6 +63,22 @@ def may_be_similar(left: list[bytes], right: list[bytes], sizes: np.ndarray) ->
     return np.abs(a - b).sum(1) * (100 + PERCENT) <= sizes * (100 - PERCENT)
 
 
+def may_share_enough(a: Column, b: Column) -> Column:
+    """Whether two sets (``n`` shingles, one at place ``at``) can be similar if that shingle is the first they share."""
+    return F.least(a["n"] - a["at"], b["n"] - b["at"]) * (100 + PERCENT) >= (a["n"] + b["n"]) * PERCENT
+
+
+def common_shingles(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the sampled ``texts`` have, ascending, with their counts; ``total``: shingles of all texts."""
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(total // SAMPLED + 1)) == 0).select("text")
+    shingles = map_batches(sample, "keys array<long>", lambda: lambda batch: {"keys": [shingle_set(t).view(np.int64) for t in batch.column(0).to_pylist()]})
+    found = (shingles.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("seen"))
+             .where("seen > 1").orderBy(F.desc("seen"), "key").limit(COMMON).toArrow())
+    keys, seen = found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], seen[order]
+
+
 def components(nodes_and_links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id, from links (``a``, ``b``): columns ``node`` and ``component``.
 
@@ -103,12 +114,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def describe():
         def step(batch):
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": list(map(whole, sets)),
                     "counts": list(map(counts, sets))}
         return step
 
     def index():
-        return lambda batch: {"id": batch.column(0), "keys": [signature(shingle_set(t)).view(np.int64) if t else [] for t in batch.column(1).to_pylist()]}
+        def step(batch):
+            sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
+            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": list(map(whole, sets)), "keys": [signature(s, common).view(np.int64) for s in sets]}
+        return step
 
     def rule_out():
         def step(batch):
@@ -124,29 +138,41 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return step
 
     known = stored(map_batches(texts, f"id {kind}, n long, whole long, counts binary", describe), "sets")
-    keys = map_batches(texts.where("id is not null"), f"id {kind}, keys array<long>", index).select("id", F.explode("keys").alias("key"))
-    order = Window.partitionBy("key").orderBy("id")
-    met = (keys.select("id", F.first("id").over(order).alias("_first"), F.lag("id").over(order).alias("_last"))
-           .where("_last is not null").select(F.col("id").alias("a"), "_first", "_last").distinct()
-           .select("a", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("b")).where("a != b").distinct())
-    sizes, parts = known.where("n > 0").select("id", "n", "whole").distinct(), known.select("id", "counts").distinct()
-    pairs = stored(met.join(sizes.toDF("a", "n_a", "whole_a"), "a").join(sizes.toDF("b", "n_b", "whole_b"), "b")
-                   .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-                   .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), (F.col("whole_a") == F.col("whole_b")).alias("same")), "pairs")
-    counted = (pairs.where("not same").join(parts.toDF("a", "left"), "a").join(parts.toDF("b", "right"), "b").select("a", "b", "n", "left", "right"))
-    open_pairs = stored(map_batches(counted, f"a {kind}, b {kind}, possible boolean", rule_out).where("possible").select("a", "b").distinct(), "possible")
-    wanted = stored(texts.join(open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "texts")
-
-    def linked(some: DataFrame) -> DataFrame:
-        both = some.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b").select("a", "b", "left", "right")
+    sets = known.where("n > 0 and id is not null")
+    copies = stored(sets.join(sets.groupBy("n", "whole").agg(F.min("id").alias("first")), ["n", "whole"]).where("id != first")
+                    .select("id", "whole", "first").distinct(), "copies")
+    common = common_shingles(texts, known.agg(F.sum("n")).first()[0] or 0)
+    keys = (map_batches(texts.where("id is not null"), f"id {kind}, n long, whole long, keys array<long>", index)
+            .join(copies.select("id", "whole"), ["id", "whole"], "left_anti").select("id", "n", F.posexplode("keys").alias("at", "key")))
+    order, this = Window.partitionBy("key").orderBy("id"), F.struct("id", "n", "at")
+    near = F.filter(F.array("_first", "_last"), lambda other: (other["id"] != F.col("set.id")) & may_share_enough(other, F.col("set")))
+    shared = stored(keys.select("key", this.alias("set"), F.first(this).over(order).alias("_first"), F.lag(this).over(order).alias("_last"), F.lead("id").over(order).alias("_next"))
+                    .where("_last is not null or _next is not null").select("key", "set", near["id"].alias("near")), "shared")
+    parts = known.select("id", "n", "counts").distinct()
+
+    def possible(pairs: DataFrame) -> DataFrame:
+        counted = (pairs.join(parts.toDF("a", "n_a", "left"), "a").join(parts.toDF("b", "n_b", "right"), "b")
+                   .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "left", "right"))
+        return stored(map_batches(counted, f"a {kind}, b {kind}, possible boolean", rule_out).where("possible").select("a", "b").distinct(), "possible")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), "texts")
+        both = pairs.join(wanted.toDF("a", "left"), "a").join(wanted.toDF("b", "right"), "b").select("a", "b", "left", "right")
         return map_batches(both, f"a {kind}, b {kind}, linked boolean", compare).where("linked").select("a", "b")
 
-    # Most documents of a group are near its first one. Other pairs matter only where they would join two groups.
-    first = open_pairs.groupBy("a").agg(F.min("b").alias("b"))
-    found = components(pairs.where("same").select("a", "b").union(linked(first)))
-    between = (open_pairs.join(first, ["a", "b"], "left_anti").join(found.toDF("a", "group_a"), "a", "left").join(found.toDF("b", "group_b"), "b", "left")
-               .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    found = components(found.toDF("a", "b").union(linked(between)))
+    # Most documents of a group are near its first one.
+    met = possible(shared.select(F.col("set.id").alias("a"), F.explode("near").alias("b")).distinct())
+    found = components(copies.select("id", "first").toDF("a", "b").union(linked(met.groupBy("a").agg(F.min("b").alias("b")))))
+    # Every other pair matters only where it would join two groups.
+    blocks = (shared.select("key", "set", F.col("set.id").alias("node")).join(found, "node", "left")
+              .groupBy("key", F.coalesce("component", "node").alias("group"), F.pmod(F.xxhash64("node"), F.lit(BLOCKS)).alias("block"))
+              .agg(F.collect_list("set").alias("sets"), F.min("set.n").alias("n"), F.max(F.col("set.n") - F.col("set.at")).alias("rest")))
+    blocks = stored(blocks, "blocks")
+    left, right = (blocks.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "sets", "n", "rest"))) for side in "ab")
+    between = (left.join(right, "key").where(f"group_a < group_b and least(rest_a, rest_b) * {100 + PERCENT} >= (n_a + n_b) * {PERCENT}")
+               .select(F.explode("sets_a").alias("a"), "sets_b")
+               .select("a.id", F.explode(F.filter("sets_b", lambda b: may_share_enough(F.col("a"), b))["id"]).alias("b")).toDF("a", "b").distinct())
+    found = components(found.toDF("a", "b").union(linked(possible(between))))
     return known.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 

@@ -69,6 +69,15 @@ def test_near_copies_equal_brute_force(make_docs, related_texts, odd_texts):
     assert jaccard_join.drop_near_copies(make_docs(texts)).count() == len(set(group))
 
 
+def test_near_copies_with_others_between(make_docs):
+    """Longer texts that hold the whole notice stand before and between its two near copies."""
+    notice = [f"n{i}" for i in range(24)]
+    longer = [" ".join(notice + [f"{name}{i}" for i in range(18)]) for name in "xyz"]
+    texts = [longer[0], " ".join(notice), longer[1], longer[2], " ".join(notice[:-1] + ["other"])]
+    rows = jaccard_join.near_copy_groups(make_docs(texts, [1, 2, 3, 4, 5])).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 2}
+
+
 def test_similar_sets_share_a_key():
     import numpy as np
     rng = np.random.default_rng(3)
