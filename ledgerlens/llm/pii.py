@@ -27,7 +27,16 @@ DOTTED = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL_REST = re.compile(r"[^\s<>\"'`{}|\\^]+")
-ACCOUNT = re.compile(r"(?:\s?(?:number|no|nr)\b)?[ .:#=-]{0,4}((?=[A-Za-z0-9-]*[0-9]{4})[A-Za-z0-9-]{6,34})(?![A-Za-z0-9-])", re.IGNORECASE)
+ACCOUNT_LEAD = re.compile(r"(?:\s?(?:number|no|nr)\b)?[ .:#=-]{0,4}", re.IGNORECASE)
+ACCOUNT = re.compile(r"(?=[A-Za-z0-9-]*[0-9]{4})[A-Za-z0-9-]{6,34}(?![A-Za-z0-9-])")
+ACCOUNT_GROUPS = re.compile(r"(?=(?:[A-Za-z -]*[0-9]){6})[A-Za-z]{0,4}[0-9]{2,6}(?:[ -][0-9]{2,9})+(?![A-Za-z0-9-])")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -86,12 +95,23 @@ def _url(text: str, at: int, floor: int) -> tuple[int, int, bool] | None:
     return (at, end, True) if rest and end > rest.start() else None
 
 
+def _iban_end(text: str, at: int) -> int | None:
+    """End of the IBAN at ``at``, by its country's length, if its check digits are right."""
+    match, length = IBAN.match(text, at), IBAN_LENGTHS.get(text[at:at + 2].upper())
+    places = [i for i in range(*match.span()) if text[i] not in " -"][:length] if match and length else []
+    if not places or len(places) < length or text[places[-1] + 1:places[-1] + 2].isalnum():
+        return None
+    code = [str(int(text[i], 36)) for i in places]
+    return places[-1] + 1 if int("".join(code[4:] + code[:4])) % 97 == 1 else None
+
+
 def _account(text: str, at: int, floor: int) -> tuple[int, int, bool] | None:
     cue = next((c for c in sorted(CUES, key=len, reverse=True) if text[at:at + len(c)].lower() == c), None)
     if cue is None or at and text[at - 1].isalnum():
         return None
-    match = ACCOUNT.match(text, at + len(cue))
-    return (*match.span(1), True) if match else None
+    start = ACCOUNT_LEAD.match(text, at + len(cue)).end()
+    end = _iban_end(text, start) or max((m.end() for p in (ACCOUNT, ACCOUNT_GROUPS) if (m := p.match(text, start))), default=None)
+    return (start, end, True) if end else None
 
 
 PARSERS = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "url": _url, "account": _account}

@@ -97,6 +97,17 @@ def test_personal_data_equals_patterns():
         assert {s for s in pii.find_spans(text, automaton) if s[2] in pii.BASE_KINDS} == expected, text
 
 
+def test_account_numbers_in_groups():
+    automaton = pii.anchors()
+    # All numbers are made up for the test or published examples.
+    for before, number, after in [("IBAN: ", "DE89 3704 0044 0532 0130 00", " 12 euros"), ("iban ", "GB82 WEST 1234 5698 7654 32", " thanks"),
+                                  ("IBAN ", "DE89370400440532013000", "."), ("IBAN ", "DE88 3704 0044 0532 0130 00", " mistyped"),
+                                  ("account ", "1234 5678 90", " is closed"), ("Account no. ", "1234-5678-90", ""), ("account ", "12345678", " 10 times")]:
+        found = [s for s in pii.find_spans(before + number + after, automaton) if s[2] == "account"]
+        assert found == [(len(before), len(before + number), "account")], number
+    assert not [s for s in pii.find_spans("account of 12 people, account 12 34", automaton) if s[2] == "account"]
+
+
 def test_masking_keeps_columns(make_docs):
     docs = make_docs(["mail joe@example.org or see https://example.org/a.", None, "", "account no 12345678"])  # made up for the test
     masked = pii.mask_personal_data(docs)
