@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from ledgerlens.operators import explain as ex
 from ledgerlens.plans import incremental_jobs, inputs, stream_jobs
 from ledgerlens.session import scratch_path
