@@ -147,8 +147,8 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     return BlockReader().read(html)
 
 
-def suffixes(texts: list[str]) -> list[tuple[int, int, int, int]]:
-    """First words of the suffixes of a page's blocks, as (hash, hash of the longest block beside them, first block, last block).
+def suffixes(texts: list[str], host: str) -> list[tuple[int, int, int, int]]:
+    """First words of the suffixes of a page's blocks, as (hash with the host, hash of the longest block beside them, first block, last block).
 
     For each block, as many blocks from it on as make ``LEAST_WORDS`` words, and as many up to it. Together these cover a
     repeated run of any length completely, and nothing else.
@@ -163,7 +163,7 @@ def suffixes(texts: list[str]) -> list[tuple[int, int, int, int]]:
             if n >= LEAST_WORDS:
                 found.add((min(i, j), max(i, j)))
     longest = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    return [(xxhash.xxh64_intdigest(repr(hashes[a:b + 1])) - 2 ** 63, next((hashes[i] for i in longest if not a <= i <= b), 0) - 2 ** 63, a, b)
+    return [(xxhash.xxh64_intdigest(repr((host, hashes[a:b + 1]))) - 2 ** 63, next((hashes[i] for i in longest if not a <= i <= b), 0) - 2 ** 63, a, b)
             for a, b in sorted(found)]
 
 
@@ -176,13 +176,13 @@ def boilerplate(pages: DataFrame) -> DataFrame:
         def step(batch):
             rows = []
             for page, host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                rows += [(page, host, *s) for s in suffixes([t for _, t in page_blocks(html)])]
-            return dict(zip(("_page", "_host", "start", "beside", "first", "last"), map(list, zip(*rows)) if rows else [[]] * 6))
+                rows += [(page, *s) for s in suffixes([t for _, t in page_blocks(html)], host)]
+            return dict(zip(("_page", "start", "beside", "first", "last"), map(list, zip(*rows)) if rows else [[]] * 5))
         return step
 
-    starts = stored(map_batches(pages.select("_page", "_host", "html"), "_page long, _host string, start long, beside long, first int, last int", prepare), "suffixes")
-    shared = starts.groupBy("_host", "start").agg(F.min("beside").alias("a"), F.max("beside").alias("b")).where("a < b").select("_host", "start")
-    return starts.join(shared, ["_host", "start"], "left_semi").groupBy("_page").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
+    starts = stored(map_batches(pages.select("_page", "_host", "html"), "_page long, start long, beside long, first int, last int", prepare), "suffixes")
+    shared = starts.groupBy("start").agg(F.min("beside").alias("a"), F.max("beside").alias("b")).where("a < b").select("start")
+    return starts.join(shared, "start", "left_semi").groupBy("_page").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
 
 
 def remaining_text(html: str, covered: list[dict]) -> str:
