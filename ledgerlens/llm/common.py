@@ -42,6 +42,27 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+_KEPT: dict[tuple, object] = {}
+_ASKED: list[tuple] = []
+
+
+def kept_by_worker(make: Callable[[str], object], path: str) -> object:
+    """``make(path)``, kept by this Python worker for its next tasks until a task of another kind runs there."""
+    key = (make.__qualname__, path)
+    _ASKED.append(key)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make(path)
+    return _KEPT[key]
+
+
+def release_unasked() -> None:
+    """Free what earlier tasks left in this worker unless the present one has asked for it."""
+    if not _ASKED:
+        _KEPT.clear()
+    _ASKED.clear()
+
+
 def map_batches(df: DataFrame, schema: str, prepare: Callable[[], Callable[[pa.RecordBatch], dict[str, list]]]) -> DataFrame:
     """Run a Python function over Arrow batches of ``df``.
 
@@ -56,6 +77,7 @@ def map_batches(df: DataFrame, schema: str, prepare: Callable[[], Callable[[pa.R
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = prepare()
+        release_unasked()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 columns = step(batch.slice(start, ROWS_AT_ONCE))

@@ -59,10 +59,13 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def key(digest):
         return F.concat(digest, F.lit(":"), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
 
-    kept = exact_groups(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")).alias("_key"))
+    name = "_key"
+    while name in docs.columns:
+        name = f"_{name}"
+    kept = exact_groups(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")).alias(name))
     digest = F.sha2(F.regexp_replace(text_or_empty(text_col), WHITE_SPACE, " "), 256)
     # Repeated rows have one key; the join then reuses the partitioning by that key.
-    return docs.withColumn("_key", key(digest)).dropDuplicates(["_key"]).join(kept, "_key", "left_semi").drop("_key")
+    return docs.withColumn(name, key(digest)).dropDuplicates([name]).join(kept, name, "left_semi").drop(name)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

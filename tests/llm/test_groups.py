@@ -52,7 +52,7 @@ def test_one_of_repeated_rows_stays(make_docs):
     docs = make_docs(["same", "same", "same", "other", "x"], [4, 4, None, 7, None])
     kept = exact_dedup.drop_copies(docs)
     assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [(-1, "x"), (4, "same"), (7, "other")]
-    assert kept.columns.count("_key") <= 1 and exact_dedup.drop_copies(docs.limit(0)).count() == 0
+    assert kept.columns == docs.columns and exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
 def test_near_copies_equal_brute_force(make_docs, related_texts, odd_texts):
