@@ -11,11 +11,9 @@ from __future__ import annotations
 import json
 import math
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ranking import exact_quantiles, global_rank
 from ledgerlens.functions.stats import wilson_bounds
 from ledgerlens.operators import evaluation as ev
-from ledgerlens.operators import gbt, iforest
+from ledgerlens.operators import boosting, gbt, iforest
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.plans import inputs
 from ledgerlens.plans.evaluation_jobs import fold_bounds
@@ -32,11 +30,6 @@ from ledgerlens.sources import stores
 MODEL_COLUMNS = FEATURE_COLUMNS + ["if_anomaly_score"]
 TRAIN, VAL = 0.7, 0.15
 CAPACITY = 0.02
-# Model fits submitted at once from driver threads during cross-validation and tuning.
-# Each running fit caches its own binned copy of its training rows, so clusters size this
-# to executor memory with the session setting ``spark.ledgerlens.fitParallelism``.
-FIT_PARALLELISM = 8
-PARALLELISM_CONF = "spark.ledgerlens.fitParallelism"
 
 
 def _store_dir(spark: SparkSession, root: str, *parts: object) -> str:
@@ -114,11 +107,9 @@ def stacked_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 
 def _fit_cached(spark: SparkSession, root: str, train: DataFrame, params: gbt.GbtParams, tag: str) -> GBTClassificationModel:
     path = _store_dir(spark, root, "gbt", tag, params)
-    if os.path.exists(os.path.join(path, "metadata")):
+    if stores.exists(spark, os.path.join(path, "metadata"), "text"):
         return GBTClassificationModel.load(path)
-    model = gbt.fit_gbt(train, MODEL_COLUMNS, params)
-    model.write().overwrite().save(path)
-    return model
+    return gbt.fit_gbt(train, MODEL_COLUMNS, params, path=path)
 
 
 def gbt_model(spark: SparkSession, root: str, params: gbt.GbtParams = gbt.GbtParams()) -> GBTClassificationModel:
@@ -184,7 +175,7 @@ def score_with_bundle(rows: DataFrame, bundle: tuple[pd.DataFrame, GBTClassifica
 
 def bundle_path(spark: SparkSession, root: str) -> str:
     path = _store_dir(spark, root, "bundle")
-    if not os.path.exists(os.path.join(path, "metadata")):
+    if not stores.exists(spark, os.path.join(path, "metadata"), "text"):
         save_bundle(spark, root, path)
     return path
 
@@ -243,57 +234,30 @@ def tree_shap(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation and tuning
 
-def fit_parallelism(spark: SparkSession) -> int:
-    """Concurrent model fits: the session's ``spark.ledgerlens.fitParallelism``, else FIT_PARALLELISM."""
-    return max(1, int(spark.conf.get(PARALLELISM_CONF, str(FIT_PARALLELISM))))
-
-
-def _concurrently(fn, items: list, parallelism: int) -> list:
-    """``fn`` over ``items`` from a pool of driver threads, results in input order.
-
-    Each call submits its own Spark jobs and the scheduler interleaves them, as Spark
-    ML's ``CrossValidator`` does with its ``parallelism``: the many small jobs of a
-    boosting round no longer leave executors idle between them.
-    """
-    if parallelism <= 1 or len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(fn, items))
-
-
 def _train_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     rows, n = stacked_rows(spark, root)
     n_train = int(n * TRAIN)
     return rows.where(F.col("_r") < n_train), n_train
 
 
-def _fold_ap(train: DataFrame, params: gbt.GbtParams, lo: int, hi: int, keep_scores: bool) -> tuple[float, DataFrame | None]:
-    """Fit on ranks [0, lo), score ranks [lo, hi); AP of the scored block and, optionally, the scores."""
-    model = gbt.fit_gbt(train.where(F.col("_r") < lo), MODEL_COLUMNS, params)
-    pred = gbt.predict(model, train.where((F.col("_r") >= lo) & (F.col("_r") < hi)), MODEL_COLUMNS).select(
-        "transaction_id", "anomaly_probability", "label")
-    if keep_scores:
-        pred = pred.checkpoint()
-    ap = ev.average_precision(pred.select(F.lit(1).alias("_all"), F.col("anomaly_probability").alias("score"), "label"),
-                              ["_all"]).first()["average_precision"]
-    return float(ap), (pred if keep_scores else None)
-
-
-def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, folds: int = 4,
-                   parallelism: int | None = None) -> tuple[list[tuple], DataFrame]:
-    """Per fold (fold, n_train, n_test, AP) and the out-of-fold scores; folds are fitted concurrently.
+def cross_validate(train: DataFrame, n: int, params: gbt.GbtParams, path: str, folds: int = 4) -> tuple[list[tuple], DataFrame]:
+    """Per fold (fold, n_train, n_test, AP) and the out-of-fold scores; one job fits all folds. Their models are saved under ``path``.
 
     ``train`` carries the dense rank ``_r`` (0 .. n-1), so a fold's sizes are its rank bounds.
     """
     bounds = fold_bounds(n, folds)
-    parallelism = parallelism or fit_parallelism(train.sparkSession)
-    results = _concurrently(lambda b: _fold_ap(train, params, b[1], b[2], True), bounds, parallelism)
-    out = [(fold, lo, hi - lo, ap) for (fold, lo, hi), (ap, _) in zip(bounds, results)]
-    oof = None
-    for (fold, _, _), (_, pred) in zip(bounds, results):
-        part = pred.select("transaction_id", F.lit(fold).alias("fold"), "anomaly_probability", "label")
+    sample = boosting.labelled_sample(train, MODEL_COLUMNS, rank_col="_r")
+    nodes_path = os.path.join(path, "nodes")
+    boosting.fitted_nodes(train.sparkSession, sample, [boosting.Fit(params, lo) for _, lo, _ in bounds]).write.mode("overwrite").parquet(nodes_path)
+    nodes, oof = train.sparkSession.read.parquet(nodes_path), None
+    for k, (fold, lo, hi) in enumerate(bounds):
+        model = boosting.save_as_spark_model(nodes.where(F.col("fit") == k), len(MODEL_COLUMNS), os.path.join(path, f"fold-{fold}"))
+        part = gbt.predict(model, train.where((F.col("_r") >= lo) & (F.col("_r") < hi)), MODEL_COLUMNS).select(
+            "transaction_id", F.lit(fold).alias("fold"), "anomaly_probability", "label")
         oof = part if oof is None else oof.unionByName(part)
-    return out, oof
+    oof = oof.checkpoint()
+    aps = {r["fold"]: r["average_precision"] for r in ev.average_precision(oof.withColumnRenamed("anomaly_probability", "score"), ["fold"]).collect()}
+    return [(fold, lo, hi - lo, float(aps.get(fold) or 0.0)) for fold, lo, hi in bounds], oof
 
 
 def stored_cross_validation(spark: SparkSession, root: str, params: gbt.GbtParams) -> tuple[list[tuple], DataFrame]:
@@ -306,7 +270,7 @@ def stored_cross_validation(spark: SparkSession, root: str, params: gbt.GbtParam
     folds_path, oof_path = os.path.join(path, "folds"), os.path.join(path, "oof")
     if not stores.exists(spark, folds_path):
         train, n = _train_rows(spark, root)
-        per, oof = cross_validate(train, n, params)
+        per, oof = cross_validate(train, n, params, path)
         oof.write.mode("overwrite").parquet(oof_path)
         spark.createDataFrame(per, "fold int, n_train long, n_test long, average_precision double") \
             .write.mode("overwrite").parquet(folds_path)
@@ -345,21 +309,20 @@ TRIAL_SCHEMA = "trial int, rounds int, learning_rate double, leaves int, depth i
 
 
 def tune(spark: SparkSession, root: str, n_trials: int = 30, folds: int = 4, rounds: tuple[int, int] = (100, 500),
-         seed: int = 42, parallelism: int | None = None) -> tuple[list[tuple], gbt.GbtParams]:
-    """Seeded search; every (trial, fold) fit runs concurrently. Trials are stored and reused by later jobs.
+         seed: int = 42) -> tuple[list[tuple], gbt.GbtParams]:
+    """Seeded search; one job fits and tests every (trial, fold). Trials are stored and reused by later jobs.
 
     Returns ``[(trial, params, mean_ap)]`` and the best parameters (highest mean AP, lowest trial on ties).
     """
     path = _store_dir(spark, root, "tuning_trials", n_trials, folds, rounds, seed)
     if not stores.exists(spark, path):
         train, n = _train_rows(spark, root)
-        train = train.select("_r", "transaction_id", "label", *MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        params = sample_params(n_trials, seed, rounds)
-        tasks = [(i, lo, hi) for i in range(n_trials) for _, lo, hi in fold_bounds(n, folds)]
-        aps = _concurrently(lambda t: _fold_ap(train, params[t[0]], t[1], t[2], False)[0], tasks,
-                            parallelism or fit_parallelism(spark))
-        train.unpersist()
-        mean = [float(np.mean([ap for (i, _, _), ap in zip(tasks, aps) if i == k])) for k in range(n_trials)]
+        params, bounds = sample_params(n_trials, seed, rounds), fold_bounds(n, folds)
+        # The longest fits start first, so that none is left to run alone at the end.
+        tasks = sorted(((k, lo, hi) for k in range(n_trials) for _, lo, hi in bounds), key=lambda t: -params[t[0]].rounds * params[t[0]].leaves * t[1])
+        aps = boosting.precision_of_fits(spark, boosting.labelled_sample(train, MODEL_COLUMNS, rank_col="_r"),
+                                         [boosting.Fit(params[k], lo, hi) for k, lo, hi in tasks])
+        mean = [float(np.mean([ap for (i, _, _), ap in sorted(zip(tasks, aps)) if i == k])) for k in range(n_trials)]
         spark.createDataFrame([(k, p.rounds, p.learning_rate, p.leaves, p.depth, p.min_leaf_rows, mean[k])
                                for k, p in enumerate(params)], TRIAL_SCHEMA).write.mode("overwrite").parquet(path)
     trials = [(r["trial"], gbt.GbtParams(rounds=r["rounds"], learning_rate=r["learning_rate"], leaves=r["leaves"],
@@ -418,9 +381,8 @@ def train_stacked_model(spark: SparkSession, root: str, n_trials: int = 30, roun
                                                             ev.grid_levels()).select("quantile").distinct().toPandas()["quantile"]]
     cap_t = float(exact_quantiles(oof_scored.withColumn("_all", F.lit(1)), ["_all"], "score", [1.0 - capacity]).first()["quantile"])
     chosen = ev.select_threshold_from_grid(oof_scored, grid + [("capacity", cap_t)]).first()["chosen_threshold"]
-    model = gbt.fit_gbt(train, MODEL_COLUMNS, best)
     path = _store_dir(spark, root, "stacked_model", best)
-    model.write().overwrite().save(os.path.join(path, "gbt"))
+    model = gbt.fit_gbt(train, MODEL_COLUMNS, best, path=os.path.join(path, "gbt"))
     spark.createDataFrame([(json.dumps({"capacity_threshold": cap_t, "chosen_threshold": chosen, "columns": MODEL_COLUMNS,
                                         "params": repr(best), "trials": [(t[0], repr(t[1]), t[2]) for t in trials]}),)],
                           "meta string").write.mode("overwrite").text(os.path.join(path, "metadata"))

@@ -34,9 +34,10 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("transaction_id", *FEATURE_COLUMNS)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:
+    """Whether Spark can read ``path``, which may lie in any store, as files of that ``kind``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(path).schema
         return True
     except AnalysisException:
         return False

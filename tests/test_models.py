@@ -7,8 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import gbt, iforest
+from ledgerlens.operators import boosting, gbt, iforest
+from ledgerlens.session import scratch_path
 
 
 def frame(spark, n=500, seed=0):
@@ -98,9 +100,58 @@ def test_balanced_weights(spark):
     assert w[True] == pytest.approx(100 / 20) and w[False] == pytest.approx(100 / 180)
 
 
-def test_params_depth_cap():
-    assert gbt.GbtParams(leaves=31, depth=10).max_depth() == 5
-    assert gbt.GbtParams(leaves=127, depth=3).max_depth() == 3
+def test_trees_grow_best_first_within_all_limits(spark):
+    """Against a plain version that counts every split by hand."""
+    rng = np.random.default_rng(4)
+    x, y = np.round(rng.normal(size=(300, 3)), 1), rng.random(300) < 0.3
+    params = boosting.GbtParams(rounds=3, learning_rate=0.3, leaves=6, depth=3, min_leaf_rows=12)
+    trees, edges, _ = boosting.fit_trees(boosting.Sample(x, y, np.arange(300), np.ones(300)), boosting.Fit(params))
+    margin, weight = np.zeros(300), np.where(y, 150 / y.sum(), 150 / (~y).sum())
+    for number, nodes in enumerate(trees):
+        p = 1 / (1 + np.exp(-margin))
+        g, h = weight * (p - y), weight * p * (1 - p)
+
+        def quality(rows):
+            return g[rows].sum() ** 2 / (h[rows].sum() + boosting.SHRINK)
+
+        def best(rows):
+            found = [(quality(left) + quality(right) - quality(rows), f, b) for f in range(3) for b, e in enumerate(edges[f])
+                     for left, right in [(rows[x[rows, f] <= e], rows[x[rows, f] > e])] if min(len(left), len(right)) >= 12]
+            return max(found, key=lambda s: s[0], default=(0.0, 0, 0))
+        leaves = [(best(np.arange(300)), np.arange(300), 0)]
+        while len(leaves) < 6 and any(s[0] > 1e-9 and d < 3 for s, _, d in leaves):
+            k = max((k for k, (_, _, d) in enumerate(leaves) if d < 3), key=lambda k: leaves[k][0][0])
+            (_, f, b), rows, depth = leaves.pop(k)
+            goes = x[rows, f] <= edges[f][b]
+            leaves += [(best(side), side, depth + 1) for side in (rows[goes], rows[~goes])]
+        for _, rows, _ in leaves:
+            margin[rows] -= (0.3 if number else 1.0) * g[rows].sum() / (h[rows].sum() + boosting.SHRINK)
+        assert sum(n[2] < 0 for n in nodes) == len(leaves) <= 6
+    binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)])
+    assert np.allclose(sum(boosting.tree_values(nodes, binned) for nodes in trees), margin)
+
+
+def test_many_fits_in_one_job_equal_single_ones(spark):
+    df = frame(spark, 600, seed=2).withColumn("_r", F.substring("transaction_id", 2, 4).cast("long"))
+    sample = boosting.labelled_sample(df.repartition(5), ["a", "b"], rank_col="_r")
+    fits = [boosting.Fit(boosting.GbtParams(rounds=r, min_leaf_rows=5), lo, hi) for r in (2, 5) for lo, hi in ((300, 450), (450, 600))]
+    together = boosting.precision_of_fits(spark, sample, fits)
+    assert together == [boosting.precision_of_fits(spark, sample, [f])[0] for f in fits] and min(together) > 0.9
+    model = gbt.fit_gbt(df.where("_r < 300"), ["a", "b"], fits[0].params)
+    scored = gbt.predict(model, df.where("_r >= 300 and _r < 450"), ["a", "b"]).toPandas()
+    ap = boosting.average_precision(scored["anomaly_probability"].to_numpy(), scored["label"].to_numpy(), np.ones(150))
+    assert ap == pytest.approx(together[0])
+
+
+def test_sample_is_bounded_by_class_and_weighted(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_NORMAL", 200)
+    df = frame(spark, 1000)
+    sample = boosting.labelled_sample(df, ["a", "b"])
+    positives = df.where("label").count()
+    assert sample.label.sum() == positives and 140 < (~sample.label).sum() < 260
+    assert sample.stands_for[~sample.label][0] == pytest.approx((1000 - positives) / 200)
+    again = boosting.labelled_sample(df.repartition(7), ["a", "b"])
+    assert (again.x == sample.x).all() and (again.label == sample.label).all()
 
 
 def test_scores_do_not_depend_on_partitioning(spark):
@@ -130,6 +181,6 @@ def test_search_laws_and_stored_trials(spark):
     assert again == out
 
     train, n = model_jobs._train_rows(spark, root)
-    per, oof = model_jobs.cross_validate(train, n, gbt.GbtParams(rounds=5))
+    per, oof = model_jobs.cross_validate(train, n, gbt.GbtParams(rounds=5), scratch_path(spark, "folds"))
     assert [(f, a, b) for f, a, b, _ in per] == [(f, lo, hi - lo) for f, lo, hi in fold_bounds(n, 4)]
     assert oof.count() == sum(b for _, _, b, _ in per)
