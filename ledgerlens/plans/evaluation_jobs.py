@@ -16,6 +16,7 @@ from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.plans import inputs
 from ledgerlens.session import scratch_path
+from ledgerlens.sources import stores
 from ledgerlens.sources.clean import latest_scores, norm
 
 UTC = dt.timezone.utc
@@ -183,6 +184,14 @@ def time_split(spark: SparkSession, root: str, train: float = 0.7, val: float =
     return ranked.select("transaction_id", "rank", split.alias("split"))
 
 
+def stored_time_split(spark: SparkSession, root: str) -> DataFrame:
+    """``time_split`` of the whole clean ledger, computed once per session."""
+    path = inputs.store_dir(spark, root, "time_split")
+    if not stores.exists(spark, path):
+        time_split(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def holdout_split(spark: SparkSession, root: str, test_size: float = 0.2) -> DataFrame:
     """Two-way time split holding out the latest share; the first test timestamp on every row."""
     ranked, n = _ranked_ledger(spark, root)

@@ -38,6 +38,15 @@ def customers(spark: SparkSession, root: str) -> DataFrame:
     return one_record_customers(table(spark, root, "customer_profiles"))
 
 
+SERVED_COLUMNS = ["segment", "home_country", "declared_risk_rating", "peer_group"]
+
+
+def served_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer once with the columns that are served; of differing records the first in the order of these columns."""
+    return table(spark, root, "customer_profiles").groupBy("customer_id").agg(F.min(F.struct(*SERVED_COLUMNS)).alias("_first")) \
+        .select("customer_id", *[F.col(f"_first.{c}").alias(c) for c in SERVED_COLUMNS])
+
+
 def features(spark: SparkSession, root: str, carry: list[str] | None = None) -> DataFrame:
     """Feature rows of the model-ready ledger, with optional ledger columns carried along."""
     return build_features(model_rows(ledger(spark, root)), customers(spark, root), carry=carry)

@@ -38,7 +38,7 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def features_load_or_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored features when present, else computed and stored for the next call."""
-    path = store or scratch_path(spark, "feature_store")
+    path = store or inputs.store_dir(spark, root, "feature_store")
     feats = stores.load_or_build_features(spark, path, lambda: inputs.stored_features(spark, root, carry=["timestamp"]))
     return feats.select("transaction_id", "velocity_count_24h", "peer_zscore", "is_new_counterparty")
 

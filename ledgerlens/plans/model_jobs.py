@@ -24,7 +24,7 @@ from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import boosting, gbt, iforest
 from ledgerlens.operators.features import FEATURE_COLUMNS
 from ledgerlens.plans import inputs
-from ledgerlens.plans.evaluation_jobs import fold_bounds
+from ledgerlens.plans.evaluation_jobs import fold_bounds, stored_time_split
 from ledgerlens.sources import stores
 
 MODEL_COLUMNS = FEATURE_COLUMNS + ["if_anomaly_score"]
@@ -180,12 +180,17 @@ def bundle_path(spark: SparkSession, root: str) -> str:
     return path
 
 
+def test_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the latest 15% of the clean ledger. The cut is over all its rows, also those without features."""
+    test = stored_time_split(spark, root).where("split = 'test'").select("transaction_id")
+    return inputs.stored_features(spark, root).join(test, "transaction_id", "left_semi")
+
+
 def package_model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Save the bundle, reload it and score the test split with both; scores must match."""
     path = _store_dir(spark, root, "bundle_roundtrip")
     meta = save_bundle(spark, root, path)
-    rows, n = feature_rows(spark, root)
-    test = rows.where(split_col(n) == "test").select("transaction_id", *FEATURE_COLUMNS)
+    test = test_rows(spark, root)
     before_model = gbt_model(spark, root)
     before = score_with_bundle(test, (_forest_nodes(spark, root), before_model, meta)).select(
         "transaction_id", F.col("anomaly_probability").alias("score_before"), F.col("is_flagged").alias("flag_before"))
@@ -204,19 +209,13 @@ def stacked_score(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_score_flagged(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flagged test-split transactions with their features as JSON; exported with the served customer columns."""
-    rows, n = feature_rows(spark, root)
-    test_ids = rows.where(split_col(n, TRAIN, VAL) == "test").select("transaction_id", *FEATURE_COLUMNS)
-    scored = score_with_bundle(test_ids, load_bundle(spark, bundle_path(spark, root))).where("is_flagged").select(
+    scored = score_with_bundle(test_rows(spark, root), load_bundle(spark, bundle_path(spark, root))).where("is_flagged").select(
         "transaction_id", F.to_json(F.struct(*FEATURE_COLUMNS), {"ignoreNullFields": "false"}).alias("features"), "anomaly_probability", "is_flagged")
     led = inputs.ledger(spark, root)
     out_rows = scored.join(led, "transaction_id").select(*led.columns, "features", "anomaly_probability", "is_flagged")
     target = out or _store_dir(spark, root, "export")
     out_rows.write.mode("overwrite").parquet(os.path.join(target, "flagged"))
-    # Every customer once; of differing records the first in the order of these columns.
-    served = ["segment", "home_country", "declared_risk_rating", "peer_group"]
-    inputs.table(spark, root, "customer_profiles").groupBy("customer_id").agg(F.min(F.struct(*served)).alias("_first")) \
-        .select("customer_id", *[F.col(f"_first.{c}").alias(c) for c in served]) \
-        .write.mode("overwrite").parquet(os.path.join(target, "customers"))
+    inputs.served_customers(spark, root).write.mode("overwrite").parquet(os.path.join(target, "customers"))
     return spark.read.parquet(os.path.join(target, "flagged"))
 
 
