@@ -107,6 +107,9 @@ GEN_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()), T.St
                            T.StructField("input_tokens", T.LongType()), T.StructField("output_tokens", T.LongType())])
 
 
+CACHE_SCHEMA = "cache_key string, payload string, written_at timestamp"
+
+
 def generate_replies(misses: DataFrame, generator) -> DataFrame:
     """Call the generator for each row (up to three attempts, stopping at the first valid reply)."""
     bc = misses.sparkSession.sparkContext.broadcast(generator)
@@ -135,8 +138,13 @@ def generate_replies(misses: DataFrame, generator) -> DataFrame:
 
 
 def bulk_explain_flagged(spark: SparkSession, root: str, sample_size: int = 25, seed: int = 42,
-                         provider: str = "hosted", prompt_version: str = "v1", generator=None) -> DataFrame:
-    """Explain a seeded sample of flagged test transactions: cache, generator with retries, fact check, fallback, cost."""
+                         provider: str = "hosted", prompt_version: str = "v1", generator=None, model: str = "recorded",
+                         cache_path: str | None = None) -> DataFrame:
+    """Explain a seeded sample of flagged test transactions: cache, generator with retries, fact check, fallback, cost.
+
+    Replies are cached at ``cache_path`` by transaction, provider, ``model`` and prompt version; another application that
+    is given the same path uses them too. Of several replies with one key the latest counts.
+    """
     flagged = flagged_test_rows(spark, root)
     sample = flagged.orderBy(F.xxhash64("transaction_id", F.lit(seed)), "transaction_id").limit(sample_size).checkpoint()
     prompts = prompts_for(spark, root, sample).checkpoint()
@@ -146,8 +154,10 @@ def bulk_explain_flagged(spark: SparkSession, root: str, sample_size: int = 25,
         recorded = replies.where(F.col("transaction_id").isin(ids)).select(
             "transaction_id", "attempt", "reply_text", "model", "input_tokens", "output_tokens").collect()
         generator = RecordedReplies({(r[0], int(r[1])): (r[2], r[3], int(r[4]), int(r[5])) for r in recorded})
-    cache_path = _store_dir(spark, root, "explanation_cache", provider, prompt_version)
-    cache = stores.read_or_empty(spark, cache_path, "transaction_id string, payload string")
+    cache_path = cache_path or _store_dir(spark, root, "explanation_cache")
+    key = F.sha2(F.concat_ws(":", "transaction_id", F.lit(provider), F.lit(model), F.lit(prompt_version)), 256)
+    cache = (stores.read_or_empty(spark, cache_path, CACHE_SCHEMA).join(prompts.select("transaction_id", key.alias("cache_key")), "cache_key")
+             .groupBy("transaction_id").agg(F.max_by("payload", "written_at").alias("payload"))).checkpoint()
     hits = prompts.join(cache, "transaction_id").select("transaction_id", F.col("payload").alias("reply_text"),
                                                         F.lit(None).cast("string").alias("model"), F.lit(0).alias("attempts"),
                                                         F.lit(0).cast("long").alias("input_tokens"),
@@ -175,6 +185,6 @@ def bulk_explain_flagged(spark: SparkSession, root: str, sample_size: int = 25,
          + F.coalesce(F.col("output_tokens") * F.col("usd_per_million_output") / 1e6, F.lit(0.0))).alias("cost_usd"),
         F.when(F.col("valid") & (F.col("_src") == "llm"), ex.explanation_payload()).alias("_payload"),
     ).checkpoint()
-    new_cache = out.where(F.col("_payload").isNotNull()).select("transaction_id", F.col("_payload").alias("payload"))
-    stores.append_absent(spark, cache_path, new_cache, ["transaction_id"], "transaction_id string, payload string")
+    out.where(F.col("_payload").isNotNull()).select(key.alias("cache_key"), F.col("_payload").alias("payload"), F.current_timestamp().alias("written_at")) \
+        .write.mode("append").parquet(cache_path)
     return out.drop("_payload")

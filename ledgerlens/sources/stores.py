@@ -7,6 +7,8 @@ resumed load changes nothing.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +71,28 @@ def append_absent(spark: SparkSession, path: str, new_rows: DataFrame, key: list
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
+
+
+# ---------------------------------------------------------------- chunks committed as a whole
+
+def committed(spark: SparkSession, path: str) -> dict[str, str]:
+    """Chunks that are completely written to the store at ``path``, with the folder that holds each."""
+    return {r["chunk"]: r["folder"] for r in read_or_empty(spark, os.path.join(path, "commits"), "chunk string, folder string").collect()}
+
+
+def commit_chunk(spark: SparkSession, path: str, chunk: str, tables: dict[str, DataFrame]) -> None:
+    """Write the rows of one chunk to several tables of a store; readers see all of them or none.
+
+    Each attempt has a folder of its own. Its name is recorded last, so what a stopped attempt left behind is never read, and
+    the chunk can simply be written again, also by another application.
+    """
+    folder = uuid.uuid4().hex
+    for name, rows in tables.items():
+        rows.write.parquet(os.path.join(path, name, folder))
+    spark.createDataFrame([(chunk, folder)], "chunk string, folder string").coalesce(1).write.mode("append").parquet(os.path.join(path, "commits"))
+
+
+def read_chunks(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """All committed rows of one table of a store."""
+    folders = [os.path.join(path, name, folder) for folder in committed(spark, path).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from table_checks import data_root
 from ledgerlens.operators import explain as ex
-from ledgerlens.plans import incremental_jobs, inputs, stream_jobs
+from ledgerlens.operators.incremental import daily_totals, first_dealings, incremental_features
+from ledgerlens.plans import incremental_jobs, inputs, model_jobs, serving_jobs, stream_jobs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import arrivals as arr
 from ledgerlens.sources import stores
 from ledgerlens.sources.clean import model_rows
+from ledgerlens.streaming import live_scoring
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 6, 1, tzinfo=UTC)
@@ -212,3 +214,75 @@ def test_earlier_arrival_totals_match_brute_force():
         last = max(((e["_t"], j) for j, e in enumerate(rows[:i]) if e["_t"] <= r["_t"]), default=None)
         assert (g["d_last_ch"] is None) if last is None else g["d_last_ch"] == rows[last[1]]["channel"]
         assert bool(g["d_cp_seen"]) == any(e["counterparty_id"] == r["counterparty_id"] for e in le)
+
+
+def test_totals_stand_for_all_days_before_the_longest_window(spark):
+    """Made-up arrivals, some back-dated, against history that starts long before."""
+    root = data_root("sf0.01")
+    new = incremental_jobs.new_arrivals(spark, root).where("arrival_id % 3 = 0").checkpoint()
+    history, customers = model_rows(inputs.ledger(spark, root)), incremental_jobs.known_and_registered(spark, root, new)
+    peers = inputs.table(spark, root, "stored_peer_stats")
+    late = history.where("hour(timestamp) = 5")  # rows that the totals don't know yet
+    known = history.join(late.select("transaction_id"), "transaction_id", "left_anti")
+    whole = incremental_features(new, history, customers, peers).toPandas().set_index("source_txn_id").sort_index()
+    parts = incremental_features(new, known, customers, peers, totals=(daily_totals(known), first_dealings(known)),
+                                 not_in_totals=late.select("transaction_id", "customer_id", "timestamp", "amount", "channel", "counterparty_id"))
+    parts = parts.toPandas().set_index("source_txn_id").sort_index()
+    assert len(whole) == len(parts) > 100
+    for c in whole:
+        if whole[c].dtype == float:
+            assert np.allclose(whole[c], parts[c], atol=1e-6), c
+        else:
+            assert (whole[c] == parts[c]).all(), c
+
+
+def test_backfill_continues_where_it_stopped(spark, monkeypatch):
+    root, store = data_root("sf0.01"), scratch_path(spark, "backfill")
+    whole = serving_jobs.backfill_history(spark, root)
+    some = serving_jobs.backfill_history(spark, root, store=store, chunks=3).count()
+    record, calls = stores.commit_chunk, []
+
+    def stops(spark_, path, chunk, tables):  # the rows are written, but the run ends before they are committed
+        calls.append(chunk)
+        if len(calls) == 2:
+            tables["rows"].write.parquet(f"{path}/rows/unfinished")
+            raise RuntimeError("stopped")
+        record(spark_, path, chunk, tables)
+
+    monkeypatch.setattr(stores, "commit_chunk", stops)
+    with pytest.raises(RuntimeError):
+        serving_jobs.backfill_history(spark, root, store=store)
+    monkeypatch.setattr(stores, "commit_chunk", record)
+    rows = serving_jobs.backfill_history(spark, root, store=store)
+    assert some < rows.count() == whole.count() and rows.exceptAll(whole).count() == 0
+    chunks = stores.committed(spark, store)
+    assert serving_jobs.backfill_history(spark, root, store=store).count() == whole.count() and stores.committed(spark, store) == chunks
+
+
+def test_live_scoring_reads_uris_and_survives_a_stop_at_any_store(spark, monkeypatch):
+    """One run over everything at once, and one in small batches that fails after each kind of write."""
+    root, landing = data_root("sf0.001"), scratch_path(spark, "landing")
+    raw = inputs.table(spark, root, "txn_arrivals")
+    monkeypatch.setattr(model_jobs, "bundle_path", lambda *_: "")
+    monkeypatch.setattr(model_jobs, "load_bundle", lambda *_: None)
+    monkeypatch.setattr(model_jobs, "score_with_bundle", lambda rows, _: rows.withColumn("anomaly_probability", 1 / (1 + F.exp(-F.col("peer_zscore"))))
+                        .withColumn("is_flagged", F.col("anomaly_probability") > 0.5))
+    ordered = raw.orderBy("received_at", "arrival_id").toPandas()
+    for part in np.array_split(np.arange(len(ordered)), 3):
+        spark.createDataFrame(ordered.iloc[part], raw.schema).coalesce(1).write.mode("append").parquet(landing)
+    once = live_scoring.run(spark, root, f"file://{root}/txn_arrivals.parquet", scratch_path(spark, "live")).toPandas()
+    work, record = "file://" + scratch_path(spark, "live"), stores.commit_chunk
+    for after in range(4):
+        def stops(spark_, path, chunk, tables):
+            for name, rows in list(tables.items())[:after + 1]:
+                rows.write.parquet(f"{path}/{name}/stopped-{after}")
+            raise RuntimeError("stopped")
+        monkeypatch.setattr(stores, "commit_chunk", stops)
+        with pytest.raises(Exception, match="stopped"):
+            live_scoring.run(spark, root, "file://" + landing, work, max_files=1)
+    monkeypatch.setattr(stores, "commit_chunk", record)
+    pieces = live_scoring.run(spark, root, "file://" + landing, work, max_files=1).toPandas()
+    key = "source_txn_id"
+    assert len(once) and once[key].is_unique
+    pd.testing.assert_frame_equal(once.sort_values(key, ignore_index=True), pieces.sort_values(key, ignore_index=True), check_exact=False)
+    assert len(live_scoring.run(spark, root, "file://" + landing, work).toPandas()) == len(once)
