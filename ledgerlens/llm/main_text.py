@@ -163,7 +163,7 @@ def suffixes(texts: list[str], host: str) -> list[tuple[int, int, int, int]]:
             if n >= LEAST_WORDS:
                 found.add((min(i, j), max(i, j)))
     longest = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    return [(xxhash.xxh64_intdigest(repr((host, hashes[a:b + 1]))) - 2 ** 63, next((hashes[i] for i in longest if not a <= i <= b), 0) - 2 ** 63, a, b)
+    return [(xxhash.xxh64_intdigest(repr((host, hashes[a:b + 1]))) - 2 ** 63, next((hashes[i] for i in longest if not a <= i <= b), 0) % 2 ** 31, a, b)
             for a, b in sorted(found)]
 
 
@@ -180,18 +180,16 @@ def boilerplate(pages: DataFrame) -> DataFrame:
             return dict(zip(("_page", "start", "beside", "first", "last"), map(list, zip(*rows)) if rows else [[]] * 5))
         return step
 
-    starts = stored(map_batches(pages.select("_page", "_host", "html"), "_page long, start long, beside long, first int, last int", prepare), "suffixes")
+    starts = stored(map_batches(pages.select("_page", "_host", "html"), "_page long, start long, beside int, first int, last int", prepare), "suffixes")
     shared = starts.groupBy("start").agg(F.min("beside").alias("a"), F.max("beside").alias("b")).where("a < b").select("start")
     return starts.join(shared, "start", "left_semi").groupBy("_page").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
 
 
-def remaining_text(html: str, covered: list[dict]) -> str:
-    """The page's article or, if none is marked, what is neither covered nor known to be something else."""
+def candidates(html: str) -> tuple[bool, list[dict]]:
+    """Whether the page marks its article, and the blocks that may be its main text: the article's, or else all not known to be something else."""
     blocks = page_blocks(html)
-    if any(kind == ARTICLE for kind, _ in blocks):
-        return "\n".join(text for kind, text in blocks if kind == ARTICLE)
-    gone = {i for run in covered for i in range(run["first"], run["last"] + 1)}
-    return "\n".join(text for i, (kind, text) in enumerate(blocks) if kind == FREE and i not in gone)
+    marked = any(kind == ARTICLE for kind, _ in blocks)
+    return marked, [{"at": i, "text": text} for i, (kind, text) in enumerate(blocks) if kind == (ARTICLE if marked else FREE)]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -207,12 +205,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def prepare():
         def step(batch):
-            texts = [remaining_text(html, covered or []) for html, covered in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            return {"page_id": batch.column(0), "url": batch.column(1), "text": texts, "n_chars": [len(t) for t in texts]}
+            marked, blocks = zip(*map(candidates, batch.column(2).to_pylist()))
+            return {"page_id": batch.column(0), "url": batch.column(1), "_page": batch.column(3), "marked": list(marked), "blocks": list(blocks)}
         return step
 
-    joined = keyed.join(boilerplate(keyed), "_page", "left").select("page_id", "url", "html", "covered")
-    return map_batches(joined, f"page_id {kind['page_id']}, url {kind['url']}, text string, n_chars long", prepare)
+    # Only text that may stay is shuffled to meet the covered runs.
+    read = map_batches(keyed.select("page_id", "url", "html", "_page"), f"page_id {kind['page_id']}, url {kind['url']}, _page long, marked boolean, "
+                       "blocks array<struct<at:int,text:string>>", prepare)
+    stays = F.filter("blocks", lambda block: F.col("marked") | ~F.exists("covered", lambda run: block["at"].between(run["first"], run["last"])))
+    text = F.array_join(F.when(F.col("covered").isNull(), F.col("blocks")).otherwise(stays)["text"], "\n")
+    return read.join(boilerplate(keyed), "_page", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
