@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import map_batches, read_table, stored, text_or_empty
+from ledgerlens.llm.common import map_batches, read_table, text_or_empty
 
 #: Words that a run needs on different pages of a host to be boilerplate.
 LEAST_WORDS = 6
@@ -180,7 +180,7 @@ def boilerplate(pages: DataFrame) -> DataFrame:
             return dict(zip(("_page", "start", "beside", "first", "last"), map(list, zip(*rows)) if rows else [[]] * 5))
         return step
 
-    starts = stored(map_batches(pages.select("_page", "_host", "html"), "_page long, start long, beside int, first int, last int", prepare), "suffixes")
+    starts = map_batches(pages.select("_page", "_host", "html"), "_page long, start long, beside int, first int, last int", prepare)
     shared = starts.groupBy("start").agg(F.min("beside").alias("a"), F.max("beside").alias("b")).where("a < b").select("start")
     return starts.join(shared, "start", "left_semi").groupBy("_page").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
 
