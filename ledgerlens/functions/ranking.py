@@ -74,6 +74,16 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
             .drop("_range", "_pos", "_off"))
 
 
+#: Tables with one row per group are sent to all tasks up to this many groups.
+MOST_GROUPS_SENT = 100_000
+
+
+def join_group_values(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a table that has one row per group. If it has few, it goes to the rows, so that a huge group needn't move."""
+    groups = groups.checkpoint()
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_GROUPS_SENT else groups, keys)
+
+
 def exact_group_median(df: DataFrame, group_col: str, value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values for even counts).
 
@@ -86,10 +96,8 @@ def exact_group_median(df: DataFrame, group_col: str, value_col: str, out_col: s
     counts = (df.where(F.col(value_col).isNotNull() & F.col(group_col).isNotNull())
               .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
     sizes = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
-    cum = (grouped_running_sums(counts, [group_col], [value_col], ["_c"])
-           .withColumnRenamed("_c_cum", "_cum")
-           .join(sizes, group_col)
-           .withColumn("_prev", F.col("_cum") - F.col("_c")))
+    running = grouped_running_sums(counts, [group_col], [value_col], ["_c"]).withColumnRenamed("_c_cum", "_cum")
+    cum = join_group_values(running, sizes, [group_col]).withColumn("_prev", F.col("_cum") - F.col("_c"))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
 
@@ -105,8 +113,8 @@ def exact_group_median(df: DataFrame, group_col: str, value_col: str, out_col: s
 
 def exact_group_median_mad(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Per group: exact median and median absolute deviation from it."""
-    med = exact_group_median(df, group_col, value_col, "median")
-    dev = (df.where(F.col(value_col).isNotNull()).join(med, group_col)
+    med = exact_group_median(df, group_col, value_col, "median").checkpoint()
+    dev = (join_group_values(df.where(F.col(value_col).isNotNull()), med, [group_col])
            .select(group_col, F.abs(F.col(value_col) - F.col("median")).alias("_dev")))
     mad = exact_group_median(dev, group_col, "_dev", "mad")
     return med.join(mad, group_col)
@@ -170,7 +178,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, levels
         return (_levels_below(qs, lambda q: rounding(q * last), prev)
                 < _levels_below(qs, lambda q: rounding(q * last), F.col("_c_cum")))
 
-    with_n = cum.join(sizes, group_cols).where(holds(F.floor) | holds(F.ceil))
+    with_n = join_group_values(cum, sizes, group_cols).where(holds(F.floor) | holds(F.ceil))
     # For each remaining value, the levels whose lower or upper order statistic it holds.
     picks = with_n.select(
         *group_cols, F.col(value_col).cast("double").alias("_v"), "_n", prev.alias("_prev"), F.col("_c_cum").alias("_cum"),

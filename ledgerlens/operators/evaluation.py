@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ranking import exact_quantiles, global_rank, grouped_running_sums
+from ledgerlens.functions.ranking import exact_quantiles, join_group_values, global_rank, grouped_running_sums
 from ledgerlens.functions.stats import safe_div, two_proportion_z, wilson_bounds
 
 PSI_FLOOR = 1e-4
@@ -256,11 +256,11 @@ def psi_by_column(baseline: DataFrame, current: DataFrame) -> DataFrame:
     edges = q.groupBy("column").agg(F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("_e"))
     # Inner edges only: the outer two are replaced by infinities.
     edges = edges.select("column", F.slice("_e", 2, F.greatest(F.size("_e") - 2, F.lit(0))).alias("_inner"),
-                         (F.size("_e") - 1).alias("n_bins"))
+                         (F.size("_e") - 1).alias("n_bins")).checkpoint()
 
     def binned(df: DataFrame, side: str) -> DataFrame:
         b = F.size(F.filter("_inner", lambda e: e <= F.col("value")))
-        return (df.join(edges, "column").where(F.col("n_bins") > 0).groupBy("column", b.alias("bin"))
+        return (join_group_values(df, edges, ["column"]).where(F.col("n_bins") > 0).groupBy("column", b.alias("bin"))
                 .agg(F.count(F.lit(1)).alias(f"_{side}")))
 
     totals_b = base.groupBy("column").agg(F.count(F.lit(1)).alias("_nb"))

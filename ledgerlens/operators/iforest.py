@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.session import ship_package
 
@@ -184,16 +183,12 @@ class Forest:
 
 def score_forest(rows: DataFrame, nodes: pd.DataFrame, features: list[str], out_col: str = "if_anomaly_score") -> DataFrame:
     """Add the anomaly score (higher is more anomalous) to every row."""
-    forest = Forest(nodes, features)
-    bc = rows.sparkSession.sparkContext.broadcast(forest)
-    schema = T.StructType(rows.schema.fields + [T.StructField(out_col, T.DoubleType(), True)])
+    ship_package(rows.sparkSession)
+    bc = rows.sparkSession.sparkContext.broadcast(Forest(nodes, features))
 
-    def apply(batches):
-        f = bc.value
-        for pdf in batches:
-            x = pdf[f.features].to_numpy(dtype=float)
-            pdf[out_col] = f.score(x) if len(pdf) else np.zeros(0)
-            yield pdf
+    @F.pandas_udf("double")
+    def score(*inputs: pd.Series) -> pd.Series:
+        return pd.Series(bc.value.score(np.stack([c.to_numpy(dtype=float) for c in inputs], axis=1)))
 
-    ship_package(rows.sparkSession)
-    return rows.mapInPandas(apply, schema)
+    # Only the inputs go to Python.
+    return rows.withColumn(out_col, score(*[F.col(f) for f in bc.value.features]))
