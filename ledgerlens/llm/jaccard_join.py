@@ -2,8 +2,11 @@
 
 All sets list their shingles in one order, rare ones first. Two similar sets always share a shingle among the
 first quarter of both lists, so only those are indexed, and common shingles are seldom among them. Equal sets are
-indexed once. Each set is first compared with two others of the lists it is in, which finds most of every group;
-then all pairs that share an indexed shingle and aren't in one group yet are compared exactly. No pair that could
+indexed once. Each set is first compared with two others of the lists it is in, which finds most of every group.
+What is left are sets of different groups that share an indexed shingle. If few parts of groups share it, all pairs are
+compared exactly. Sets that share it with many are indexed again, in an order that puts shingles of one group alone first
+and then goes by how many of these sets hold a shingle: sets that share a passage but are otherwise different have
+enough shingles of their own and drop out here, and the pairs that still meet are compared exactly. No pair that could
 join two groups is left out, and a large group isn't compared with itself pair by pair.
 """
 
@@ -22,6 +25,8 @@ PERCENT = 75
 SAMPLED, COMMON = 4_000_000, 200_000
 #: Members of a group that share a shingle are dealt to so many blocks.
 BLOCKS = 64
+#: Blocks that may share a shingle before their sets are indexed again. It decides the way to the pairs, not which are found.
+FEW = 8
 #: Parts of the universe in which sets are counted, to rule pairs out before their texts are fetched.
 COUNTED = 128
 
@@ -102,6 +107,48 @@ def components(nodes_and_links: DataFrame) -> DataFrame:
         before, links = state, stored(star(star(links, True), False), "links")
 
 
+def in_several_groups(rows: DataFrame) -> DataFrame:
+    """Rows whose ``key`` occurs in more than one ``group``, with the number of rows that have it (``seen``)."""
+    rows = rows.repartition("key")
+    seen = rows.groupBy("key").agg(F.count(F.lit(1)).alias("seen"), F.min("group").alias("_first"), F.max("group").alias("_last"))
+    return rows.join(seen.where("_first < _last").select("key", "seen"), "key")
+
+
+def keys_between_groups(texts: DataFrame, kind: str) -> DataFrame:
+    """Index of ``texts`` (``id``, ``group``, ``text``) for pairs of different groups: ``key``, ``group`` and ``set`` (``id``, ``n``, ``at``).
+
+    Shingles that only one group has come first in the order of all sets; they can't be shared, so they aren't listed.
+    """
+    def list_all():
+        def step(batch):
+            sets = [shingle_set(t) for t in batch.column(2).to_pylist()]
+            return {"id": batch.column(0), "group": batch.column(1), "n": [len(s) for s in sets], "whole": list(map(whole, sets)),
+                    "keys": [s.view(np.int64) for s in sets]}
+        return step
+
+    rows = map_batches(texts, f"id {kind}, group {kind}, n long, whole long, keys array<long>", list_all)
+    common = (in_several_groups(rows.select("id", "group", "n", "whole", F.explode("keys").alias("key")))
+              .groupBy("id", "group", "n", "whole").agg(F.collect_list(F.struct("seen", "key")).alias("common")))
+    own, indexed = F.col("n") - F.size("common"), F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    return (common.withColumn("own", own).where(F.col("own") < indexed)
+            .select("id", "group", "n", "own", F.posexplode(F.slice(F.array_sort("common"), F.lit(1), (indexed - F.col("own")).cast("int"))))
+            .select("col.key", "group", F.struct("id", "n", (F.col("own") + F.col("pos")).alias("at")).alias("set")))
+
+
+def in_blocks(index: DataFrame) -> DataFrame:
+    """``index`` (``key``, ``group``, ``set``) as lists of sets of one key, group and block."""
+    return index.groupBy("key", "group", F.pmod(F.xxhash64("set.id"), F.lit(BLOCKS)).alias("block")).agg(
+        F.collect_list("set").alias("sets"), F.min("set.n").alias("n"), F.max(F.col("set.n") - F.col("set.at")).alias("rest"))
+
+
+def pairs_between(blocks: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share a key and can be similar if it is the first they share."""
+    left, right = (blocks.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "sets", "n", "rest"))) for side in "ab")
+    return (left.join(right, "key").where(f"group_a < group_b and least(rest_a, rest_b) * {100 + PERCENT} >= (n_a + n_b) * {PERCENT}")
+            .select(F.explode("sets_a").alias("a"), "sets_b")
+            .select("a.id", F.explode(F.filter("sets_b", lambda b: may_share_enough(F.col("a"), b))["id"]).alias("b")).toDF("a", "b"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -164,14 +211,12 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     met = possible(shared.select(F.col("set.id").alias("a"), F.explode("near").alias("b")).distinct())
     found = components(copies.select("id", "first").toDF("a", "b").union(linked(met.groupBy("a").agg(F.min("b").alias("b")))))
     # Every other pair matters only where it would join two groups.
-    blocks = (shared.select("key", "set", F.col("set.id").alias("node")).join(found, "node", "left")
-              .groupBy("key", F.coalesce("component", "node").alias("group"), F.pmod(F.xxhash64("node"), F.lit(BLOCKS)).alias("block"))
-              .agg(F.collect_list("set").alias("sets"), F.min("set.n").alias("n"), F.max(F.col("set.n") - F.col("set.at")).alias("rest")))
-    blocks = stored(blocks, "blocks")
-    left, right = (blocks.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "sets", "n", "rest"))) for side in "ab")
-    between = (left.join(right, "key").where(f"group_a < group_b and least(rest_a, rest_b) * {100 + PERCENT} >= (n_a + n_b) * {PERCENT}")
-               .select(F.explode("sets_a").alias("a"), "sets_b")
-               .select("a.id", F.explode(F.filter("sets_b", lambda b: may_share_enough(F.col("a"), b))["id"]).alias("b")).toDF("a", "b").distinct())
+    first = in_blocks(shared.join(found, F.col("set.id") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set.id").alias("group")))
+    first = stored(first.join(first.groupBy("key").agg(F.count(F.lit(1)).alias("of_key"), F.min("group").alias("_first"), F.max("group").alias("_last"))
+                              .where("_first < _last"), "key").drop("_first", "_last"), "blocks")
+    many = first.where(F.col("of_key") > FEW).select(F.explode("sets.id").alias("id"), "group").distinct()
+    second = stored(in_blocks(keys_between_groups(texts.join(many, "id").select("id", "group", "text"), kind)), "blocks")
+    between = pairs_between(first.where(F.col("of_key") <= FEW)).union(pairs_between(second)).distinct()
     found = components(found.toDF("a", "b").union(linked(possible(between))))
     return known.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
