@@ -2,12 +2,11 @@
 
 All sets list their shingles in one order, rare ones first. Two similar sets always share a shingle among the
 first quarter of both lists, so only those are indexed, and common shingles are seldom among them. Equal sets are
-indexed once. Each set is first compared with two others of the lists it is in, which finds most of every group.
-What is left are sets of different groups that share an indexed shingle. If few parts of groups share it, all pairs are
-compared exactly. Sets that share it with many are indexed again, in an order that puts shingles of one group alone first
-and then goes by how many of these sets hold a shingle: sets that share a passage but are otherwise different have
-enough shingles of their own and drop out here, and the pairs that still meet are compared exactly. No pair that could
-join two groups is left out, and a large group isn't compared with itself pair by pair.
+indexed once. Each set is first compared with two others of the lists it is in, which finds most of every group;
+then all pairs that share an indexed shingle and aren't in one group yet are compared exactly. A fixed part of the
+universe is indexed for every set, so shingles of that part that no other group has are known to be a set's own; sets that
+share a passage but have too many shingles of their own aren't paired. No pair that could join two groups is left out,
+and a large group isn't compared with itself pair by pair.
 """
 
 from __future__ import annotations
@@ -25,15 +24,17 @@ PERCENT = 75
 SAMPLED, COMMON = 4_000_000, 200_000
 #: Members of a group that share a shingle are dealt to so many blocks.
 BLOCKS = 64
-#: Blocks that may share a shingle before their sets are indexed again. It decides the way to the pairs, not which are found.
-FEW = 8
+#: Shingles below this are indexed for every set, unless they are common: a quarter of the universe.
+INDEXED = np.uint64(2**62)
 #: Parts of the universe in which sets are counted, to rule pairs out before their texts are fetched.
 COUNTED = 128
 
 
-def signature(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+def signature(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, int]:
     """Shingles under which a set is indexed, in the order of all sets; two similar sets share at least one.
 
+    Also returns how many of them, the first ones, are all that the set has in the part indexed for every set.
+
     ``common``: frequent shingles, ascending, and how often each was seen. They come last.
     """
     seen = np.zeros(len(shingles), dtype=np.int64)
@@ -41,7 +42,8 @@ def signature(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None
         at = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
         seen = np.where(common[0][at] == shingles, common[1][at], 0)
     shared = (len(shingles) * PERCENT + 99) // 100  # at least, with any similar set
-    return shingles[np.argsort(seen, kind="stable")[:len(shingles) - shared + 1]]
+    low = int(np.count_nonzero((seen == 0) & (shingles < INDEXED)))
+    return shingles[np.argsort(seen, kind="stable")[:max(low, len(shingles) - shared + 1)]], low
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -108,43 +110,31 @@ def components(nodes_and_links: DataFrame) -> DataFrame:
 
 
 def in_several_groups(rows: DataFrame) -> DataFrame:
-    """Rows whose ``key`` occurs in more than one ``group``, with the number of rows that have it (``seen``)."""
-    rows = rows.repartition("key")
-    seen = rows.groupBy("key").agg(F.count(F.lit(1)).alias("seen"), F.min("group").alias("_first"), F.max("group").alias("_last"))
-    return rows.join(seen.where("_first < _last").select("key", "seen"), "key")
+    """Rows whose ``key`` occurs in more than one ``group``."""
+    ends = rows.groupBy("key").agg(F.min("group").alias("_first"), F.max("group").alias("_last"))
+    return rows.join(ends.where("_first < _last").select("key"), "key", "left_semi")
 
 
-def keys_between_groups(texts: DataFrame, kind: str) -> DataFrame:
-    """Index of ``texts`` (``id``, ``group``, ``text``) for pairs of different groups: ``key``, ``group`` and ``set`` (``id``, ``n``, ``at``).
+def blocks_to_pair(meeting: DataFrame) -> DataFrame:
+    """Indexed sets of ``meeting`` (see ``in_several_groups``) as lists of one key, group and block.
 
-    Shingles that only one group has come first in the order of all sets; they can't be shared, so they aren't listed.
+    Of its first ``low`` shingles, those that aren't in ``meeting`` are a set's own. The smaller of two similar sets has
+    few of them; sets that can be the smaller one are ``open``.
     """
-    def list_all():
-        def step(batch):
-            sets = [shingle_set(t) for t in batch.column(2).to_pylist()]
-            return {"id": batch.column(0), "group": batch.column(1), "n": [len(s) for s in sets], "whole": list(map(whole, sets)),
-                    "keys": [s.view(np.int64) for s in sets]}
-        return step
-
-    rows = map_batches(texts, f"id {kind}, group {kind}, n long, whole long, keys array<long>", list_all)
-    common = (in_several_groups(rows.select("id", "group", "n", "whole", F.explode("keys").alias("key")))
-              .groupBy("id", "group", "n", "whole").agg(F.collect_list(F.struct("seen", "key")).alias("common")))
-    own, indexed = F.col("n") - F.size("common"), F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    return (common.withColumn("own", own).where(F.col("own") < indexed)
-            .select("id", "group", "n", "own", F.posexplode(F.slice(F.array_sort("common"), F.lit(1), (indexed - F.col("own")).cast("int"))))
-            .select("col.key", "group", F.struct("id", "n", (F.col("own") + F.col("pos")).alias("at")).alias("set")))
-
-
-def in_blocks(index: DataFrame) -> DataFrame:
-    """``index`` (``key``, ``group``, ``set``) as lists of sets of one key, group and block."""
-    return index.groupBy("key", "group", F.pmod(F.xxhash64("set.id"), F.lit(BLOCKS)).alias("block")).agg(
+    own = meeting.groupBy("id", "n", "low").agg((F.col("low") - F.count_if(F.col("at") < F.col("low"))).alias("own"))
+    rest = F.col("n") - F.greatest("at", "own")
+    sets = (meeting.join(own, ["id", "n", "low"]).where(rest * 100 >= F.col("n") * PERCENT)
+            .select("key", "group", (rest * (100 + PERCENT) >= F.col("n") * 2 * PERCENT).alias("open"), F.pmod(F.xxhash64("id"), F.lit(BLOCKS)).alias("block"),
+                    F.struct("id", "n", F.greatest("at", "own").alias("at")).alias("set")))
+    return sets.groupBy("key", "group", "open", "block").agg(
         F.collect_list("set").alias("sets"), F.min("set.n").alias("n"), F.max(F.col("set.n") - F.col("set.at")).alias("rest"))
 
 
 def pairs_between(blocks: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that share a key and can be similar if it is the first they share."""
-    left, right = (blocks.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "sets", "n", "rest"))) for side in "ab")
-    return (left.join(right, "key").where(f"group_a < group_b and least(rest_a, rest_b) * {100 + PERCENT} >= (n_a + n_b) * {PERCENT}")
+    """Pairs ``a``, ``b`` of different groups that share a key and may be similar."""
+    left, right = (blocks.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "open", "sets", "n", "rest"))) for side in "ab")
+    return (left.join(right, "key").where("group_a < group_b and (open_a or open_b)"
+                                          f" and least(rest_a, rest_b) * {100 + PERCENT} >= (n_a + n_b) * {PERCENT}")
             .select(F.explode("sets_a").alias("a"), "sets_b")
             .select("a.id", F.explode(F.filter("sets_b", lambda b: may_share_enough(F.col("a"), b))["id"]).alias("b")).toDF("a", "b"))
 
@@ -168,7 +158,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def index():
         def step(batch):
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": list(map(whole, sets)), "keys": [signature(s, common).view(np.int64) for s in sets]}
+            signatures = [signature(s, common) for s in sets]
+            return {"id": batch.column(0), "n": [len(s) for s in sets], "whole": list(map(whole, sets)),
+                    "low": [low for _, low in signatures], "keys": [keys.view(np.int64) for keys, _ in signatures]}
         return step
 
     def rule_out():
@@ -189,9 +181,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     copies = stored(sets.join(sets.groupBy("n", "whole").agg(F.min("id").alias("first")), ["n", "whole"]).where("id != first")
                     .select("id", "whole", "first").distinct(), "copies")
     common = common_shingles(texts, known.agg(F.sum("n")).first()[0] or 0)
-    keys = (map_batches(texts.where("id is not null"), f"id {kind}, n long, whole long, keys array<long>", index)
-            .join(copies.select("id", "whole"), ["id", "whole"], "left_anti").select("id", "n", F.posexplode("keys").alias("at", "key")))
-    order, this = Window.partitionBy("key").orderBy("id"), F.struct("id", "n", "at")
+    keys = (map_batches(texts.where("id is not null"), f"id {kind}, n long, whole long, low long, keys array<long>", index)
+            .join(copies.select("id", "whole"), ["id", "whole"], "left_anti").select("id", "n", "low", F.posexplode("keys").alias("at", "key")))
+    order, this = Window.partitionBy("key").orderBy("id"), F.struct("id", "n", "low", "at")
     near = F.filter(F.array("_first", "_last"), lambda other: (other["id"] != F.col("set.id")) & may_share_enough(other, F.col("set")))
     shared = stored(keys.select("key", this.alias("set"), F.first(this).over(order).alias("_first"), F.lag(this).over(order).alias("_last"), F.lead("id").over(order).alias("_next"))
                     .where("_last is not null or _next is not null").select("key", "set", near["id"].alias("near")), "shared")
@@ -211,12 +203,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     met = possible(shared.select(F.col("set.id").alias("a"), F.explode("near").alias("b")).distinct())
     found = components(copies.select("id", "first").toDF("a", "b").union(linked(met.groupBy("a").agg(F.min("b").alias("b")))))
     # Every other pair matters only where it would join two groups.
-    first = in_blocks(shared.join(found, F.col("set.id") == F.col("node"), "left").select("key", "set", F.coalesce("component", "set.id").alias("group")))
-    first = stored(first.join(first.groupBy("key").agg(F.count(F.lit(1)).alias("of_key"), F.min("group").alias("_first"), F.max("group").alias("_last"))
-                              .where("_first < _last"), "key").drop("_first", "_last"), "blocks")
-    many = first.where(F.col("of_key") > FEW).select(F.explode("sets.id").alias("id"), "group").distinct()
-    second = stored(in_blocks(keys_between_groups(texts.join(many, "id").select("id", "group", "text"), kind)), "blocks")
-    between = pairs_between(first.where(F.col("of_key") <= FEW)).union(pairs_between(second)).distinct()
+    grouped = shared.join(found, F.col("set.id") == F.col("node"), "left").select("key", "set.*", F.coalesce("component", "set.id").alias("group"))
+    blocks = stored(blocks_to_pair(stored(in_several_groups(grouped), "meeting")), "blocks")
+    between = pairs_between(blocks).distinct()
     found = components(found.toDF("a", "b").union(linked(possible(between))))
     return known.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

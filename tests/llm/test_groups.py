@@ -86,7 +86,7 @@ def test_similar_sets_share_a_key():
         a = both[:size]
         b = np.unique(np.concatenate([a[size // 8:], both[size:size + size // 8 + 1]]))
         if jaccard_join.similar(a, b):
-            assert np.intersect1d(jaccard_join.signature(a), jaccard_join.signature(b)).size
+            assert np.intersect1d(jaccard_join.signature(a)[0], jaccard_join.signature(b)[0]).size
 
 
 def test_shared_passage(make_docs, related_texts, odd_texts):
