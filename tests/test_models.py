@@ -184,3 +184,14 @@ def test_search_laws_and_stored_trials(spark):
     per, oof = model_jobs.cross_validate(train, n, gbt.GbtParams(rounds=5), scratch_path(spark, "folds"))
     assert [(f, a, b) for f, a, b, _ in per] == [(f, lo, hi - lo) for f, lo, hi in fold_bounds(n, 4)]
     assert oof.count() == sum(b for _, _, b, _ in per)
+
+
+def test_ranked_rows_are_spread_over_many_ranges(spark):
+    """A range is one task in every job that reads the ranked table."""
+    from ledgerlens.functions import ranking
+
+    rows = spark.range(200_000).select(((F.col("id") * 7919) % 200_000).alias("k"))
+    ranged, n = ranking.range_ids(rows, ["k"])
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert n == len(sizes) == 10 and max(sizes) < 60_000
+    assert ranking.global_rank(rows, ["k"]).where("rank != k").count() == 0
