@@ -94,6 +94,19 @@ def test_tree_shap_is_exact_and_additive(spark, tmp_path):
     assert set(long["feature"]) == set(cols + ["base_value"]) and len(long) == 160
 
 
+def test_contributions_with_inputs_used_twice_on_a_path():
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(400, 3)), 1)
+    trees, edges, _ = boosting.fit_trees(boosting.Sample(x, x[:, 0] * x[:, 1] > 0.1 * x[:, 2], np.arange(400), np.ones(400)),
+                                         boosting.Fit(boosting.GbtParams(rounds=2, leaves=20, depth=7, min_leaf_rows=3)))
+    column, last, left, right, value, _, rows = (np.array(c) for c in zip(*trees[1]))
+    cut = np.array([edges[c][b] if c >= 0 else 0.0 for c, b in zip(column, last)])
+    tree = gbt.Tree(left, right, column, cut, value, rows)
+    assert max(len(leaf.share) for leaf in gbt.leaves_of(tree)) == 3 and len(gbt.leaves_of(tree)) == 20
+    phi = gbt.shap_values(x[:30], [tree], [0.5])
+    assert np.allclose(phi[:, :3], [_brute_force_shapley(r, tree, 3) for r in x[:30]], atol=1e-9)
+
+
 def test_balanced_weights(spark):
     df = spark.createDataFrame([(True,)] * 10 + [(False,)] * 90, "label boolean")
     w = {r["label"]: r["_weight"] for r in gbt.balanced_weights(df).distinct().collect()}
