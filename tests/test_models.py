@@ -107,6 +107,22 @@ def test_contributions_with_inputs_used_twice_on_a_path():
     assert np.allclose(phi[:, :3], [_brute_force_shapley(r, tree, 3) for r in x[:30]], atol=1e-9)
 
 
+def test_probabilities_equal_spark_ml(spark):
+    """Also for trees of more than 64 leaves, values on a threshold, infinite and missing inputs."""
+    from pyspark.ml.functions import vector_to_array
+
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(1500, 3)), 2)
+    rows = [(f"R{i:04d}", *map(float, r), bool(np.sin(3 * r[0]) + r[1] * r[2] > 0)) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "transaction_id string, a double, b double, c double, label boolean")
+    model = gbt.fit_gbt(df, ["a", "b", "c"], gbt.GbtParams(rounds=3, leaves=100, depth=10, min_leaf_rows=2))
+    assert max(len(gbt.leaves_of(t)) for t in gbt.trees_of(model)[0]) > 64
+    odd = spark.createDataFrame([("X1", float("-inf"), 0.0, 1.0, True), ("X2", float("inf"), float("-inf"), None, False)], df.schema)
+    both = gbt.predict(model, df.unionByName(odd), ["a", "b", "c"])
+    expected = model.transform(gbt.model_inputs(both, ["a", "b", "c"])).select("anomaly_probability", vector_to_array("probability")[1]).toPandas()
+    assert len(expected) == 1502 and np.allclose(expected.iloc[:, 0], expected.iloc[:, 1], atol=1e-12)
+
+
 def test_balanced_weights(spark):
     df = spark.createDataFrame([(True,)] * 10 + [(False,)] * 90, "label boolean")
     w = {r["label"]: r["_weight"] for r in gbt.balanced_weights(df).distinct().collect()}
