@@ -216,6 +216,42 @@ def test_earlier_arrival_totals_match_brute_force():
         assert bool(g["d_cp_seen"]) == any(e["counterparty_id"] == r["counterparty_id"] for e in le)
 
 
+def test_earlier_arrivals_of_several_busy_customers():
+    from ledgerlens.operators.incremental import _earlier_arrivals
+
+    # Made-up arrivals of three customers, two with more rows than are compared pair by pair.
+    rng = np.random.default_rng(5)
+    customer = np.repeat(["A", "B", "C"], [150, 1, 201])
+    m = len(customer)
+    pdf = pd.DataFrame({
+        "source_txn_id": np.arange(m), "customer_id": customer, "received_at": rng.integers(0, 50, m), "arrival_id": np.arange(m),
+        "_t": rng.integers(0, 90, m) * 3_600_000_000, "amount": 100.0, "_hr": 1, "channel": [f"ch{i}" for i in range(m)], "counterparty_id": None})
+    got = _earlier_arrivals(pdf).set_index("source_txn_id")
+    for _, rows in pdf.sort_values(["received_at", "arrival_id"]).groupby("customer_id"):
+        rows = rows.to_dict("records")
+        for i, r in enumerate(rows):
+            seen = [(e["_t"], j) for j, e in enumerate(rows[:i]) if e["_t"] <= r["_t"]]
+            g = got.loc[r["source_txn_id"]]
+            assert (g["d_cnt"], g["d_later"], g["d_cp_seen"]) == (len(seen), i - len(seen), bool(seen))
+            assert g["d_cnt1"] == sum(t > r["_t"] - 86_400_000_000 for t, _ in seen)
+            assert g["d_last_ch"] == (rows[max(seen)[1]]["channel"] if seen else None)
+
+
+def test_arrivals_are_never_broadcast(spark):
+    from ledgerlens.functions.sequences import AFTER, prefix_lookup
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    first = plan(arr.first_per_source(spark.range(2).selectExpr("'S1' source_txn_id", "id arrival_id")))
+    assert "SortMergeJoin" in first and "BroadcastHashJoin" not in first
+    real = spark.range(500).selectExpr("string(id div 1000) customer_id", "id _t", "string(id) _id", "1 _cnt")
+    probes = spark.range(7, 8).selectExpr("string(id div 1000) customer_id", "id _t", "'S1' _id", "-1 _win", f"{AFTER} _side")
+    looked = prefix_lookup(real, probes, "customer_id", ["_cnt"])
+    assert "BuildLeft" not in plan(looked)
+    assert [r["_cnt_g"] for r in looked.where(F.col("_kind") == AFTER).collect()] == [8]
+
+
 def test_totals_stand_for_all_days_before_the_longest_window(spark):
     """Made-up arrivals, some back-dated, against history that starts long before."""
     root = data_root("sf0.01")
