@@ -101,3 +101,29 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(build_features(rows, customers(spark)).collect())
     b = sorted(build_features(rows.repartition(5), customers(spark), chunk_rows=1).collect())
     assert a == b
+
+
+def test_a_busy_customer_cut_into_chunks_has_the_same_features(spark):
+    """An invented customer with a payment every 31 hours for 300 days, long pauses and few counterparties, some of them null."""
+    rows = [(f"B{i:03}", "C1", ts(1, 0) + dt.timedelta(hours=31 * i + (2000 if i > 120 else 0)), 50.0 * (1 + i * i % 13), ["card", "atm", "wire"][i * i % 3],
+             None if i % 50 == 49 else f"K{i * i % 23}", False) for i in range(230)]
+    ledger = spark.createDataFrame(rows, LEDGER)
+    whole, cut = (by_id(build_features(ledger, customers(spark), chunk_rows=n)) for n in (1_000_000, 20))
+    assert len(cut) == len(rows)
+    for i, row in whole.items():
+        assert list(cut[i][1:]) == pytest.approx(list(row[1:]))
+    assert sum(r["is_new_counterparty"] for r in cut.values()) == len({r[5] for r in rows})
+
+
+def test_rows_of_one_peer_group_or_customer_are_not_one_task(spark):
+    """All rows of a busy customer, who is also a whole peer group, are spread over tasks."""
+    rows = spark.range(4000).select(
+        F.format_string("T%05d", "id").alias("transaction_id"), F.lit("D2").alias("customer_id"),
+        (F.lit("2024-01-01").cast("timestamp") + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("timestamp"), (F.col("id") % 90 + 1.0).alias("amount"),
+        F.lit("card").alias("channel"), F.lit("M").alias("counterparty_id"), F.lit(False).alias("is_cross_border"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = build_features(rows, customers(spark), chunk_rows=500).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in sizes) < 4000
