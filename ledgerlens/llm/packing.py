@@ -4,8 +4,8 @@ Documents are cut into pieces of at most ``CAPACITY`` tokens. What matters for p
 many pieces there are of each length, so the plan is made from that histogram, which has at most
 ``CAPACITY`` entries for a corpus of any size. Ways to fill a sequence (patterns) are priced by a
 knapsack dynamic program under weights that grow multiplicatively for lengths that are still to
-be covered, and the fractional plan is rounded down. The number of steps is limited, so with many lengths and
-few pieces of each the plan holds only a small part of them. All others, then most, go where they fit best.
+be covered, and each is used a whole number of times. The plan holds nine tenths of the pieces or more; the few that are left, with which
+no sequence can be filled to the end, go where they fit best.
 Spark then numbers the pieces of each length and reads their places off the plan.
 """
 
@@ -25,57 +25,62 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: Patterns that the multiplicative weights may ask for.
 STEPS = 150
+#: How much more a length weighs in them while all its pieces are left than when none is, as an exponent.
+WEIGHT = 0.3
 #: Memory for the chunks that a worker met lately, and what an entry takes besides its text and ids. The chunks met before those take as much again.
 BYTES_KEPT, ENTRY = 128_000_000, 150
 #: Pieces of one length are numbered in so many parts.
 PARTS = 64
 
 
-def best_pattern(values: np.ndarray, capacity: int) -> Counter:
-    """Lengths that fill ``capacity`` at the highest total value (``values[l]`` for length l), repeats allowed.
+def best_fillings(values: np.ndarray, capacity: int) -> list[int]:
+    """For every room up to ``capacity`` the length to put in first, at the highest total value (``values[l]`` for length l), repeats allowed.
 
-    Dynamic program over the room left: the best filling of ``room`` ends with some length.
+    Dynamic program: the best filling of a room is one length and the best filling of what that leaves. 0 leaves a place empty.
     """
     lengths = np.flatnonzero(values)
-    worth, best, taken = values[lengths], np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
+    worth, best, taken = values[lengths], np.zeros(capacity + 1), [0] * (capacity + 1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
-        n = np.searchsorted(lengths, room, side="right")
-        best[room], taken[room] = best[room - 1], 0
-        if n:
+        best[room] = best[room - 1]
+        if n := fitting[room]:
             gain = best[room - lengths[:n]] + worth[:n]
             top = int(gain.argmax())
             if gain[top] > best[room]:
-                best[room], taken[room] = gain[top], lengths[top]
-    pattern, room = Counter(), capacity
-    while room:
-        if taken[room]:
-            pattern[int(taken[room])] += 1
-            room -= int(taken[room])
-        else:
-            room -= 1
-    return pattern
-
-
-def fractional_plan(counts: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[Counter, float]]:
+                best[room], taken[room] = gain[top], int(lengths[top])
+    return taken
+
+
+def priced_plan(counts: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[Counter, int]]:
     """Patterns and how often to use each, so that together they use no length more often than there are pieces.
 
-    Multiplicative weights: a length weighs less the more of its pieces are used. Each step adds the
-    pattern of the highest weight per step, often enough to use up a fixed share of its scarcest length.
+    Multiplicative weights: a length weighs less the more of its pieces are used. Each step prices the lengths once and takes
+    a pattern for every length that is left, longest first: that length with the best filling of the room beside it. A pattern is used
+    until its scarcest length runs out, so there are hardly more patterns than lengths. Steps go on until no piece is left that fills a sequence with others.
     """
-    lengths = np.arange(len(counts))
-    used, plan, share = np.zeros(len(counts)), [], 12.0 / steps
+    lengths, left, plan = np.arange(len(counts)), counts.astype(np.int64), []
     for _ in range(steps):
-        left = 1 - np.divide(used, counts, out=np.ones(len(counts)), where=counts > 0)
-        if not (left > 1e-9).any():
+        open_lengths = np.flatnonzero(left >= 1)
+        if not len(open_lengths):
+            break
+        unused = np.divide(left, counts, out=np.zeros(len(counts)), where=counts > 0)
+        # Long pieces are hard to place later, so their room counts up to half more.
+        values = np.where(left >= 1, lengths * (1 + lengths / capacity * 0.5) * np.exp(WEIGHT * unused), 0.0)
+        taken, before = best_fillings(values, capacity), len(plan)
+        for length in open_lengths[::-1].tolist():
+            pattern, room = Counter({length: 1}), capacity - length
+            while room:
+                pattern[taken[room]] += 1
+                room -= taken[room] or 1
+            empty = pattern.pop(0, 0)
+            often = int(min(left[l] // n for l, n in pattern.items()))
+            if often < 1 or empty:
+                continue
+            for l, n in pattern.items():
+                left[l] -= n * often
+            plan.append((pattern, often))
+        if len(plan) == before:
             break
-        # Long pieces are hard to place later, so room counts a little more than in proportion.
-        values = np.where(left > 1e-9, lengths * np.exp(-share * (1 - left)) * (1 + lengths / capacity * 0.05 + 0.02 * left), 0.0)
-        pattern = best_pattern(values, capacity)
-        most = min((counts[l] - used[l]) / n for l, n in pattern.items())
-        often = min(most, max(1.0, share * min(counts[l] / n for l, n in pattern.items())))
-        for l, n in pattern.items():
-            used[l] += n * often
-        plan.append((pattern, often))
     return plan
 
 
@@ -101,11 +106,9 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     for length, n in histogram.items():
         counts[length] = n
     left, plan = Counter(histogram), []
-    for pattern, often in fractional_plan(counts, capacity):
-        whole = min([int(often), *(left[l] // n for l, n in pattern.items())])
-        if whole:
-            plan.append((pattern, whole))
-            left.subtract({l: n * whole for l, n in pattern.items()})
+    for pattern, often in priced_plan(counts, capacity):
+        plan.append((pattern, often))
+        left.subtract({l: n * often for l, n in pattern.items()})
     return plan + best_fit(left, capacity)
 
 

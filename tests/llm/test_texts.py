@@ -63,6 +63,15 @@ def test_plan_places_every_piece():
     assert packing.plan_sequences({}) == []
 
 
+def test_priced_patterns_place_most_pieces():
+    rng = random.Random(5)
+    counts = np.bincount([rng.randint(1, 400) for _ in range(3000)], minlength=401)
+    plan = packing.priced_plan(counts, 400)
+    placed = sum((Counter({length: n * often for length, n in pattern.items()}) for pattern, often in plan), Counter())
+    assert all(n <= counts[length] for length, n in placed.items())
+    assert sum(placed.values()) > 0.8 * counts.sum()
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the vocabulary files")
 def test_packed_documents(make_docs, odd_texts):
     from tokenizers import Tokenizer
