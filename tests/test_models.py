@@ -224,3 +224,19 @@ def test_ranked_rows_are_spread_over_many_ranges(spark):
     sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
     assert n == len(sizes) == 10 and max(sizes) < 60_000
     assert ranking.global_rank(rows, ["k"]).where("rank != k").count() == 0
+
+
+def test_histograms_of_few_and_many_rows():
+    """Small nodes are counted in another way than large ones."""
+    import numpy as np
+
+    from ledgerlens.operators import boosting
+    rng = np.random.default_rng(6)
+    binned = rng.integers(0, boosting.BINS, (5, 2 * boosting.FEW_ROWS))
+    gradient, curvature = rng.normal(size=(2, binned.shape[1]))
+    grower = boosting.TreeGrower(binned, boosting.GbtParams())
+    for rows in (np.arange(binned.shape[1]), np.arange(0, binned.shape[1], 3)):
+        found = grower.histogram(rows, gradient, curvature)
+        for i, b in ((0, 0), (2, 17), (4, boosting.BINS - 1)):
+            inside = rows[binned[i, rows] == b]
+            assert np.allclose(found[:, i, b], [gradient[inside].sum(), curvature[inside].sum(), len(inside)])
