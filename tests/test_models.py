@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.leaves import LeafFinder
 from ledgerlens.operators import boosting, gbt, iforest
+from ledgerlens.plans import generation_jobs
 from ledgerlens.session import scratch_path
 
 
@@ -240,3 +242,39 @@ def test_histograms_of_few_and_many_rows():
         for i, b in ((0, 0), (2, 17), (4, boosting.BINS - 1)):
             inside = rows[binned[i, rows] == b]
             assert np.allclose(found[:, i, b], [gradient[inside].sum(), curvature[inside].sum(), len(inside)])
+
+
+@pytest.mark.parametrize("size", [20, 700])
+def test_leaves_found_for_a_batch_are_those_that_single_rows_walk_to(size):
+    rng = np.random.default_rng(size)
+    left, right, feature, cut = (np.full(2 * size + 1, -1), np.full(2 * size + 1, -1), rng.integers(0, 3, 2 * size + 1),
+                                 np.round(rng.uniform(0, 1, 2 * size + 1), 2))
+    free, used = [0], 1
+    for _ in range(size):
+        node = free.pop(int(rng.integers(len(free))))
+        left[node], right[node] = used, used + 1
+        free, used = [*free, used, used + 1], used + 2
+    rows = np.round(rng.uniform(0, 1, (501, 3)), 2)
+    rows[::50, 1] = np.nan
+    finder = LeafFinder([(left, right, feature, cut)], 3)
+    found = finder.leaves[0][next(finder.find(list(rows.T)))]
+    for row, leaf in zip(rows, found):
+        node = 0
+        while left[node] >= 0:
+            node = left[node] if row[feature[node]] < cut[node] else right[node]
+        assert node == leaf
+
+
+def test_transactions_are_scored_once_for_their_prompts(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def score(transaction_id):
+        scored.add(1)
+        return transaction_id
+
+    flagged = spark.createDataFrame([("a",), ("b",)], "transaction_id string").select(score("transaction_id").alias("transaction_id"))
+    monkeypatch.setattr(generation_jobs, "flagged_rows", lambda *_: flagged)
+    monkeypatch.setattr(generation_jobs, "prompts_for", lambda _, __, rows: rows.union(rows).withColumn("prompt", F.lit("why?")))
+    assert sorted(r["transaction_id"] for r in generation_jobs.build_prompts(spark, "").collect()) == ["a", "a", "b", "b"]
+    assert scored.value == 2
